@@ -236,3 +236,81 @@ def family_catalog(t: Tables) -> DataFrame:
     return sizes.join(contained, "family", "left").select(
         "family", "items", F.coalesce("contained_in", F.lit(0)).cast("bigint").alias("contained_in")
     )
+
+
+FAMILY_SQL_EXPR = (
+    "CASE WHEN len(regexp_extract_all({d}, '\\S+')) > 0 "
+    "THEN array_to_string(list_slice(regexp_extract_all({d}, '\\S+'), 1, 2), ' ') END"
+)
+
+FAMILY_KEY_SQL = (
+    "SELECT description, " + FAMILY_SQL_EXPR.format(d="description") + " AS family "
+    "FROM (SELECT DISTINCT description FROM item_master)"
+)
+
+FAMILY_CATALOG_SQL = """
+WITH a AS (
+  SELECT item_code, description, """ + FAMILY_SQL_EXPR.format(d="description") + """ AS family
+  FROM item_master WHERE status = 1),
+f AS (SELECT family, count(DISTINCT item_code) AS items FROM a WHERE family IS NOT NULL GROUP BY family)
+SELECT f.family, f.items,
+  (SELECT count(DISTINCT a.item_code) FROM a WHERE strpos(a.description, f.family) > 0) AS contained_in
+FROM f
+"""
+
+
+def similarity_cte(first_surplus_cte: str, demand_cte: str, probe_dims_cte: str, cand_dims_cte: str) -> str:
+    """Plain SQL of the whole similarity search: six permutations, no grid, no trimming."""
+    six = []
+    for perm in ((0, 1, 2), (0, 2, 1), (1, 0, 2), (1, 2, 0), (2, 0, 1), (2, 1, 0)):
+        p = ["px", "py", "pz"]
+        terms = [f"(coalesce(c.{a}, 0) - {p[i]}) * (coalesce(c.{a}, 0) - {p[i]})" for a, i in zip("xyz", perm)]
+        six.append(" + ".join(terms))
+    least = "least(" + ", ".join(six) + ")"
+    return first_surplus_cte.strip().removeprefix("WITH") + "," + demand_cte + "," + probe_dims_cte + "," + cand_dims_cte + """,
+unmet AS (
+  SELECT * FROM component_demand
+  WHERE item_code NOT IN (SELECT item_code FROM position WHERE net > 0)),
+active_desc AS (
+  SELECT item_code, description FROM (
+    SELECT item_code, description, row_number() OVER (PARTITION BY item_code ORDER BY company_item_id) AS rn
+    FROM item_master WHERE status = 1) WHERE rn = 1),
+probes AS (
+  SELECT a.item_code, """ + FAMILY_SQL_EXPR.format(d="a.description") + """ AS family
+  FROM active_desc a WHERE a.item_code IN (SELECT item_code FROM unmet)),
+family_candidates AS (
+  SELECT DISTINCT f.family, c.item_code AS candidate_code
+  FROM (SELECT DISTINCT family FROM probes WHERE family IS NOT NULL) f
+  JOIN candidates c ON strpos(c.description, f.family) > 0),
+pair_sq AS (
+  SELECT p.item_code, fc.candidate_code, c.x, c.y, c.z, """ + least + """ AS sq
+  FROM probes p
+  JOIN (SELECT item_code, x AS px, y AS py, z AS pz FROM item_dimensions) d ON d.item_code = p.item_code
+  JOIN family_candidates fc ON fc.family = p.family
+  JOIN candidate_dimensions c ON c.item_code = fc.candidate_code),
+similar_items AS (
+  SELECT * FROM (
+    SELECT item_code, candidate_code, x, y, z, sqrt(CAST(sq AS DOUBLE)) AS distance,
+           CAST(row_number() OVER (PARTITION BY item_code ORDER BY sq, candidate_code) AS INTEGER) AS rank,
+           1 AS radius
+    FROM pair_sq WHERE sq < 1)
+  WHERE rank <= 10),
+widening_pairs AS (
+  SELECT *, min(sq) OVER (PARTITION BY item_code) AS nearest
+  FROM pair_sq WHERE candidate_code <> item_code AND sq < 101 * 101),
+similar_items_widening AS (
+  SELECT item_code, candidate_code, x, y, z, distance, rank, radius FROM (
+    SELECT item_code, candidate_code, x, y, z, sqrt(CAST(sq AS DOUBLE)) AS distance, sq,
+           CAST(row_number() OVER (PARTITION BY item_code ORDER BY sq, candidate_code) AS INTEGER) AS rank,
+           CAST(CASE WHEN nearest < 1 THEN 1 WHEN nearest < 441 THEN 21 WHEN nearest < 1681 THEN 41
+                     WHEN nearest < 3721 THEN 61 WHEN nearest < 6561 THEN 81 ELSE 101 END AS INTEGER) AS radius
+    FROM widening_pairs)
+  WHERE rank <= 10 AND sq < radius * radius),
+pick_substitute AS (
+  SELECT item_code, sub_item_code, distance, sub_variant_id, sub_variant_desc, sub_net FROM (
+    SELECT s.item_code, s.candidate_code AS sub_item_code, s.distance, f.variant_id AS sub_variant_id,
+           f.variant_desc AS sub_variant_desc, CAST(f.net AS DECIMAL(38,4)) AS sub_net,
+           row_number() OVER (PARTITION BY s.item_code ORDER BY s.rank) AS rn
+    FROM similar_items s JOIN first_surplus f ON f.item_code = s.candidate_code)
+  WHERE rn = 1)
+"""

@@ -158,3 +158,68 @@ def proposal_summary(demand: DataFrame, reviewed: DataFrame) -> DataFrame:
     return out.withColumn(
         "uncovered_rows", F.col("demand_rows") - F.col("variant_rows") - F.col("similar_rows")
     )
+
+
+def _reuse_cte() -> str:
+    from reusekit.operators.demand import COMPONENT_DEMAND_CTE
+    from reusekit.operators.dimensions import CANDIDATE_DIMENSIONS_CTE, ITEM_DIMENSIONS_CTE
+    from reusekit.operators.similarity import similarity_cte
+    from reusekit.operators.stock import FIRST_SURPLUS_CTE
+
+    return similarity_cte(FIRST_SURPLUS_CTE, COMPONENT_DEMAND_CTE, ITEM_DIMENSIONS_CTE, CANDIDATE_DIMENSIONS_CTE) + """,
+variant_substitutes AS (
+  SELECT d.request_id, d.item_code, d.variant_id, d.description, CAST(trunc(d.qty) AS BIGINT) AS qty,
+         'variant' AS kind, d.item_code AS sub_item_code, f.variant_id AS sub_variant_id,
+         f.variant_desc AS sub_variant_desc, CAST(f.net AS DECIMAL(38,4)) AS sub_net
+  FROM component_demand d JOIN first_surplus f ON f.item_code = d.item_code
+  WHERE d.variant_id IS NOT NULL AND f.variant_id IS NOT NULL AND d.variant_id <> f.variant_id),
+similar_substitutes AS (
+  SELECT u.request_id, u.item_code, u.variant_id, u.description, CAST(trunc(u.qty) AS BIGINT) AS qty,
+         'similar' AS kind, p.sub_item_code, p.sub_variant_id, p.sub_variant_desc, p.sub_net
+  FROM unmet u JOIN pick_substitute p ON p.item_code = u.item_code
+  WHERE u.item_code IN (SELECT item_code FROM item_master WHERE status = 1)),
+combined AS (SELECT * FROM variant_substitutes UNION ALL SELECT * FROM similar_substitutes),
+verdicts AS (
+  SELECT request_id, item_code, variant_id, lower(trim(decision)) AS verdict, decided_at
+  FROM review_decisions WHERE lower(trim(decision)) IN ('use', 'reject')),
+winning AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id, item_code, variant_id
+              ORDER BY decided_at DESC, CASE WHEN verdict = 'reject' THEN 0 ELSE 1 END) AS rn
+    FROM verdicts) WHERE rn = 1),
+reviewed AS (
+  SELECT c.* FROM combined c
+  WHERE NOT EXISTS (SELECT 1 FROM winning w WHERE w.verdict = 'reject' AND w.request_id = c.request_id
+                    AND w.item_code = c.sub_item_code AND w.variant_id IS NOT DISTINCT FROM c.sub_variant_id))
+"""
+
+
+REUSE_CTE = _reuse_cte()
+
+VARIANT_SUBSTITUTES_SQL = "WITH " + REUSE_CTE + "SELECT * FROM variant_substitutes"
+UNMET_DEMAND_SQL = "WITH " + REUSE_CTE + "SELECT * FROM unmet"
+FAMILY_CANDIDATES_SQL = "WITH " + REUSE_CTE + "SELECT * FROM family_candidates"
+FAMILY_PAIR_DISTANCES_SQL = (
+    "WITH " + REUSE_CTE + "SELECT item_code, candidate_code, sqrt(CAST(sq AS DOUBLE)) AS distance FROM pair_sq"
+)
+SIMILAR_ITEMS_SQL = "WITH " + REUSE_CTE + "SELECT * FROM similar_items"
+SIMILAR_ITEMS_WIDENING_SQL = "WITH " + REUSE_CTE + "SELECT * FROM similar_items_widening"
+SIMILAR_LISTS_SQL = (
+    "WITH " + REUSE_CTE + "SELECT item_code, list(candidate_code ORDER BY rank) AS candidates "
+    "FROM similar_items GROUP BY item_code"
+)
+PICK_SUBSTITUTE_SQL = "WITH " + REUSE_CTE + "SELECT * FROM pick_substitute"
+SIMILAR_SUBSTITUTES_SQL = "WITH " + REUSE_CTE + "SELECT * FROM similar_substitutes"
+COMBINE_PROPOSALS_SQL = "WITH " + REUSE_CTE + "SELECT * FROM combined"
+APPLY_REVIEW_SQL = "WITH " + REUSE_CTE + "SELECT * FROM reviewed"
+UNMET_WITH_DIMENSIONS_SQL = (
+    "WITH " + REUSE_CTE + "SELECT u.*, d.x, d.y, d.z FROM unmet u LEFT JOIN item_dimensions d USING (item_code)"
+)
+PROPOSAL_SUMMARY_SQL = "WITH " + REUSE_CTE + """
+SELECT d.request_id, d.demand_rows,
+  coalesce(r.v, 0) AS variant_rows, coalesce(r.s, 0) AS similar_rows,
+  d.demand_rows - coalesce(r.v, 0) - coalesce(r.s, 0) AS uncovered_rows
+FROM (SELECT request_id, count(*) AS demand_rows FROM component_demand GROUP BY 1) d
+LEFT JOIN (SELECT request_id, count(*) FILTER (WHERE kind = 'variant') AS v,
+                  count(*) FILTER (WHERE kind = 'similar') AS s FROM reviewed GROUP BY 1) r USING (request_id)
+"""

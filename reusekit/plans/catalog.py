@@ -8,13 +8,22 @@ points a scheduler or notebook calls; the operators they compose live in
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reusekit.operators import dimensions, items, stock
+from reusekit import params
+from reusekit.functions import text
+from reusekit.operators import dimensions, items, moves, quality, reports, shipments, stats, stock
 from reusekit.operators import demand as demand_ops
 from reusekit.operators import similarity as sim
+from reusekit.plans import outbox, shipment_check
 from reusekit.plans.reuse import ReuseAnalysis
+from reusekit.session import work_dir
+from reusekit.sources import drawings
 from reusekit.sources.tables import Tables
+from reusekit.streaming import balances, releases
 
 
 def _analysis(spark: SparkSession, tables_dir: str) -> ReuseAnalysis:
@@ -172,3 +181,179 @@ def reuse_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def proposal_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _analysis(spark, tables_dir).summary
+
+
+# Shipments
+
+
+def _tables(spark: SparkSession, tables_dir: str) -> Tables:
+    return Tables(spark, tables_dir)
+
+
+def recent_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shipments.shipments_newest_first(shipments.recent_shipments(_tables(spark, tables_dir)))
+
+
+def read_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shipments.ledger_numbers(_tables(spark, tables_dir).processed_shipments)
+
+
+def pending_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return shipments.pending_shipments(shipments.recent_shipments(t), t.processed_shipments)
+
+
+def shipment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return shipments.shipment_lines(t, shipments.pending_shipments(shipments.recent_shipments(t), t.processed_shipments))
+
+
+def released_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shipments.released_shipments(_tables(spark, tables_dir))
+
+
+def shipment_stock_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = _analysis(spark, tables_dir)
+    return shipments.shipment_stock_matches(shipment_lines(spark, tables_dir), stock.physical_surplus(a.surplus))
+
+
+def shipment_lines_without_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = _analysis(spark, tables_dir)
+    return shipments.lines_without_stock(shipment_lines(spark, tables_dir), a.surplus)
+
+
+def surplus_for_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = _analysis(spark, tables_dir)
+    return shipments.surplus_for_lines(a.surplus, shipment_lines(spark, tables_dir))
+
+
+def release_blockers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    pending = shipments.pending_shipments(shipments.recent_shipments(t), t.processed_shipments)
+    return shipments.release_blockers(t, pending, shipments.released_shipments(t))
+
+
+def shipment_colour_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shipments.shipment_colour_report(_tables(spark, tables_dir))
+
+
+def ledger_after_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record released shipments in a working copy of the ledger and return the ledger."""
+    work = work_dir(spark, "ledger")
+    return shipment_check.ledger_after_append(
+        spark, _tables(spark, tables_dir), os.path.join(work, "ledger"), run_id="append", recorded_at=params.AS_OF
+    )
+
+
+def incremental_shipment_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One scheduled shipment check against a working copy of the ledger."""
+    work = work_dir(spark, "shipment-check")
+    return shipment_check.incremental_shipment_check(
+        spark, _tables(spark, tables_dir),
+        ledger_path=os.path.join(work, "ledger"),
+        out_path=os.path.join(work, "matches"),
+        state_path=os.path.join(work, "state"),
+        run_id="scheduled",
+    )
+
+
+# Drawings and reports
+
+
+def drawing_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return drawings.drawing_index(_tables(spark, tables_dir).drawings)
+
+
+def attachment_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = _analysis(spark, tables_dir)
+    return reports.attachment_manifest(a.reviewed, drawings.drawing_index(a.t.drawings))
+
+
+def day_part(spark: SparkSession, tables_dir: str) -> DataFrame:
+    d = _tables(spark, tables_dir).review_decisions.select("decided_at").distinct()
+    return d.select("decided_at", text.day_part(F.col("decided_at")).alias("greeting"))
+
+
+def proposal_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.proposal_lines(_analysis(spark, tables_dir).reviewed)
+
+
+def text_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.text_report(_analysis(spark, tables_dir).reviewed, params.AS_OF)
+
+
+def report_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports of one run stored in a working outbox table, read back."""
+    work = work_dir(spark, "outbox")
+    return outbox.run_outbox(spark, _analysis(spark, tables_dir), os.path.join(work, "outbox"), run_id="daily")
+
+
+def html_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = _analysis(spark, tables_dir)
+    return outbox.html_reports(a)
+
+
+# Movement feed
+
+
+def stock_move_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return moves.stock_move_dedup(_tables(spark, tables_dir).stock_moves)
+
+
+def daily_stock_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return moves.daily_stock_balance(_tables(spark, tables_dir).stock_moves)
+
+
+def late_move_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return moves.late_move_corrections(_tables(spark, tables_dir).stock_moves)
+
+
+def top_moved_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return moves.top_moved_items(t.stock_moves, t.item_master)
+
+
+def input_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts per integrity rule; offending rows are quarantined in a working folder."""
+    t = _tables(spark, tables_dir)
+    quality.quarantine(t, os.path.join(work_dir(spark, "quarantine"), "quarantine"))
+    return quality.input_quality_report(t)
+
+
+# Approximate summaries
+
+
+def approx_customers_per_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.customers_per_item(_tables(spark, tables_dir))
+
+
+def approx_surplus_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.approx_surplus_quantiles(_analysis(spark, tables_dir).surplus)
+
+
+# Streams
+
+
+def stock_balance_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the balance stream over the whole movement table and read the balance table."""
+    work = work_dir(spark, "balance-stream")
+    table = os.path.join(work, "balances")
+    q = balances.start_balance_stream(
+        spark, tables_dir, table_path=table, checkpoint_path=os.path.join(work, "checkpoint"),
+        file_pattern="stock_moves.parquet",
+    )
+    q.awaitTermination()
+    return balances.read_balances(spark, table)
+
+
+def shipment_release_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the release stream over the whole shipment-link table and read the release table."""
+    t = _tables(spark, tables_dir)
+    work = work_dir(spark, "release-stream")
+    table = os.path.join(work, "releases")
+    q = releases.start_release_stream(
+        spark, tables_dir, work_orders=t.work_orders, table_path=table,
+        checkpoint_path=os.path.join(work, "checkpoint"), file_pattern="shipment_orders.parquet",
+    )
+    q.awaitTermination()
+    return releases.read_releases(spark, table)
