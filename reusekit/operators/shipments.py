@@ -148,7 +148,7 @@ def lines_without_stock(lines: DataFrame, surplus_rows: DataFrame) -> DataFrame:
 
 def surplus_for_lines(surplus_rows: DataFrame, lines: DataFrame) -> DataFrame:
     """Surplus rows of every item on the given lines, each row once."""
-    return surplus_rows.join(lines.select("item_code"), "item_code", "left_semi")
+    return surplus_rows.join(lines.select("item_code"), "item_code", "left_semi").select(*surplus_rows.columns)
 
 
 def release_blockers(t: Tables, pending: DataFrame, released: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reusekit import params
 from reusekit.functions import text
-from reusekit.operators import dimensions, items, moves, quality, reports, shipments, stats, stock
+from reusekit.operators import dimensions, groups, items, moves, quality, reports, review_model, shipments, stats, stock, toolpath
 from reusekit.operators import demand as demand_ops
 from reusekit.operators import similarity as sim
 from reusekit.plans import outbox, shipment_check
@@ -357,3 +357,24 @@ def shipment_release_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     q.awaitTermination()
     return releases.read_releases(spark, table)
+
+
+# Catalogue geometry, CNC programs and the review model
+
+
+def toolpath_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return toolpath.toolpath_points(_tables(spark, tables_dir).nc_programs)
+
+
+def approx_similar_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return groups.approx_similar_items(dimensions.item_dimensions(_tables(spark, tables_dir)))
+
+
+def similar_item_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return groups.similar_item_groups(sim.active_codes(t), dimensions.item_dimensions(t))
+
+
+def review_acceptance_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = _analysis(spark, tables_dir)
+    return review_model.review_acceptance_model(a.reviewed, a.decisions, a.position, a.demand)
