@@ -4,8 +4,8 @@ Planning entries and stock movements carry an optional variant. A NULL-variant
 item row is a wildcard that takes every entry of its key, while a row with a
 variant takes only entries of that exact variant (and gets 0 when it has none).
 The rule is not null-safe equality, and coalescing the two sums would be wrong, so
-both sides are aggregated once per (key, variant), re-aggregated per key from that
-small result, and each item row picks the grain that applies to it.
+each input is aggregated once at two grouping levels, (key, variant) and key
+alone, and each item row joins the level that applies to it.
 """
 
 from __future__ import annotations
@@ -33,35 +33,52 @@ POSITION_COLUMNS = [
 ]
 
 
-def _wildcard_join(rows: DataFrame, by_key_variant: DataFrame, key: str, measures: list[str]) -> DataFrame:
+def two_level_totals(df: DataFrame, key: str, measures: dict[str, F.Column]) -> DataFrame:
+    """Sums per (key, variant_id) and per key alone, from one scan and one shuffle.
+
+    Grouping sets compute both levels in a single aggregate that is combined
+    map-side, so the busiest key is summed before its rows leave the scan. Rows
+    have `whole` = true for the per-key level; a stored NULL variant only adds to
+    the per-key level because no item row asks for it by value.
+    """
+    grouped = df.groupingSets([[key, "variant_id"], [key]], key, "variant_id").agg(
+        *[F.sum(expr).alias(name) for name, expr in measures.items()], F.grouping_id().alias("_gid")
+    )
+    return grouped.where((F.col("_gid") == 1) | F.col("variant_id").isNotNull()).select(
+        key, "variant_id", (F.col("_gid") == 1).alias("whole"), *measures
+    )
+
+
+def _wildcard_join(rows: DataFrame, totals: DataFrame, key: str, measures: list[str]) -> DataFrame:
     """Attach measures to item rows under the variant wildcard rule.
 
-    `by_key_variant` holds one row per (key, variant_id) including the NULL variant.
-    The per-key totals are derived from it, so the large input is shuffled once.
+    A NULL-variant item row takes its key's whole total, any other row its own
+    variant's total (0 when it has none). It is one equi-join on (key, whole,
+    variant), with 0 standing in for the variant on the whole-key level.
     """
-    by_key = by_key_variant.groupBy(key).agg(*[F.sum(m).alias(m) for m in measures])
-    exact = by_key_variant.where(F.col("variant_id").isNotNull()).select(
-        F.col(key).alias("_k"), F.col("variant_id").alias("_v"), *[F.col(m).alias(f"_exact_{m}") for m in measures]
+    t = totals.select(
+        F.col(key).alias("_k"), F.col("whole").alias("_w"),
+        F.coalesce(F.col("variant_id"), F.lit(0)).alias("_v"),
+        *[F.col(m).alias(f"_t_{m}") for m in measures],
     )
-    whole = by_key.select(F.col(key).alias("_kk"), *[F.col(m).alias(f"_all_{m}") for m in measures])
-    joined = rows.join(
-        exact, (rows[key] == exact["_k"]) & (rows["variant_id"] == exact["_v"]), "left"
-    ).join(whole, rows[key] == whole["_kk"], "left")
-    picked = [
-        F.coalesce(
-            F.when(F.col("variant_id").isNull(), F.col(f"_all_{m}")).otherwise(F.col(f"_exact_{m}")), zero()
-        ).cast(SUM_TYPE).alias(m)
-        for m in measures
-    ]
-    return joined.select(*rows.columns, *picked)
+    cond = (
+        (rows[key] == t["_k"])
+        & (rows["variant_id"].isNull() == t["_w"])
+        & (F.coalesce(rows["variant_id"], F.lit(0)) == t["_v"])
+    )
+    picked = [F.coalesce(F.col(f"_t_{m}"), zero()).cast(SUM_TYPE).alias(m) for m in measures]
+    return rows.join(t, cond, "left").select(*rows.columns, *picked)
 
 
 def plan_entry_totals(t: Tables, demand_types=params.DEMAND_TYPES, supply_types=params.SUPPLY_TYPES) -> DataFrame:
-    """Demand and open-order supply per (planning_id, variant_id), NULL variant a group of its own."""
-    e = t.plan_entries
-    return e.groupBy("planning_id", "variant_id").agg(
-        F.sum(F.when(F.col("entry_type").isin(*demand_types), F.col("qty")).otherwise(0)).alias("demand"),
-        F.sum(F.when(F.col("entry_type").isin(*supply_types), F.col("qty")).otherwise(0)).alias("open_orders"),
+    """Demand and open-order supply per (planning_id, variant_id) and per planning_id."""
+    return two_level_totals(
+        t.plan_entries.select("planning_id", "variant_id", "entry_type", "qty"),
+        "planning_id",
+        {
+            "demand": F.when(F.col("entry_type").isin(*demand_types), F.col("qty")).otherwise(0),
+            "open_orders": F.when(F.col("entry_type").isin(*supply_types), F.col("qty")).otherwise(0),
+        },
     )
 
 
@@ -94,12 +111,10 @@ def distinct_moves(moves: DataFrame) -> DataFrame:
 
 
 def move_totals(t: Tables, as_of: dt.datetime = params.AS_OF, company_id: int = params.COMPANY_ID) -> DataFrame:
-    """Signed quantity moved up to `as_of` (inclusive) per (item_id, variant_id) for one company."""
+    """Signed quantity moved up to `as_of` (inclusive) for one company, per (item_id, variant_id) and per item_id."""
     moves = t.stock_moves.where((F.col("company_id") == company_id) & (F.col("moved_at") <= ts_literal(as_of)))
-    return (
-        distinct_moves(moves.select("move_id", "item_id", "variant_id", "qty"))
-        .groupBy("item_id", "variant_id")
-        .agg(F.sum("qty").alias("on_hand"))
+    return two_level_totals(
+        distinct_moves(moves.select("move_id", "item_id", "variant_id", "qty")), "item_id", {"on_hand": F.col("qty")}
     )
 
 
