@@ -89,12 +89,15 @@ def approx_similar_items(dims: DataFrame, radius: float = NEIGHBOUR_DISTANCE) ->
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label each node with the smallest node id reachable from it.
 
     `nodes` has column `node`; `edges` has `src`, `dst` in both directions. Each
-    round sends every node's label to its neighbours and keeps the minimum; it
-    stops when no label changes.
+    round sends every node's label to its neighbours and keeps the minimum, then
+    lets each node jump to its label's own label (pointer jumping), so a long chain
+    needs about log2(length) rounds rather than one per link. Labels only ever name
+    nodes of the same component, so the fixed point is the component minimum. It
+    stops when no label changes and fails loudly rather than return partial labels.
     """
     checkpoint_root(nodes.sparkSession)
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
@@ -102,10 +105,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         messages = edges.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.min("label").alias("incoming"))
+        stepped = labels.join(messages, "node", "left").select(
+            "node", F.least("label", F.coalesce("incoming", "label")).alias("label"), F.col("label").alias("_old")
+        )
+        parents = labels.select(F.col("node").alias("_parent"), F.col("label").alias("_parent_label"))
+        jumped = F.least("label", F.coalesce("_parent_label", "label"))
         updated = (
-            labels.join(messages, "node", "left")
-            .select("node", F.least("label", F.coalesce("incoming", "label")).alias("label"),
-                    (F.col("incoming") < F.col("label")).alias("_changed"))
+            stepped.join(parents, stepped["label"] == parents["_parent"], "left")
+            .select("node", jumped.alias("label"), (jumped < F.col("_old")).alias("_changed"))
             .checkpoint(eager=True)
         )
         changed = updated.where(F.col("_changed")).limit(1).count()

@@ -46,7 +46,10 @@ def daily_stock_balance(moves: DataFrame, company_id: int = params.COMPANY_ID) -
     """End-of-day balance per item and variant for every day from its first to its last move.
 
     Moves are first summed per (item, variant, day), so the running sum works on
-    at most one row per calendar day whatever the item's share of the feed.
+    at most one row per calendar day whatever the item's share of the feed. Each
+    day with moves then carries its balance forward over the quiet days up to the
+    next day with moves; those rows are generated in place, with no join and no
+    shuffle of the (much larger) day-by-day output.
     """
     daily = (
         distinct_moves(moves.where(F.col("company_id") == company_id).select("move_id", "item_id", "variant_id", "moved_at", "qty"))
@@ -54,27 +57,22 @@ def daily_stock_balance(moves: DataFrame, company_id: int = params.COMPANY_ID) -
         .groupBy("item_id", "variant_id", "day")
         .agg(F.count(F.lit(1)).alias("moves_that_day"), F.sum("qty").alias("day_qty"))
     )
-    span = daily.groupBy("item_id", "variant_id").agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    calendar = span.select(
-        "item_id", "variant_id", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 DAY"))).alias("day")
+    # NULL variant is a key of its own; window partitions group NULLs together.
+    by_key = Window.partitionBy("item_id", "variant_id").orderBy("day")
+    with_running = daily.select(
+        "item_id", "variant_id", "day", "moves_that_day",
+        F.sum("day_qty").over(by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("balance"),
+        F.lead("day").over(by_key).alias("next_day"),
     )
-    d = daily.select(
-        F.col("item_id").alias("_i"), F.col("variant_id").alias("_v"), F.col("day").alias("_d"),
-        "moves_that_day", "day_qty",
+    last_quiet_day = F.coalesce(F.date_sub(F.col("next_day"), 1), F.col("day"))
+    spread = with_running.select(
+        "item_id", "variant_id", "moves_that_day", "balance",
+        F.posexplode(F.sequence(F.col("day"), last_quiet_day, F.expr("INTERVAL 1 DAY"))).alias("offset", "on_day"),
     )
-    # NULL variant is a key of its own, so the variant matches null-safely.
-    filled = calendar.join(
-        d,
-        (calendar["item_id"] == d["_i"]) & calendar["variant_id"].eqNullSafe(d["_v"]) & (calendar["day"] == d["_d"]),
-        "left",
-    )
-    running = Window.partitionBy("item_id", "variant_id").orderBy("day").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    return filled.select(
-        "item_id", "variant_id", "day",
-        F.coalesce("moves_that_day", F.lit(0)).cast("bigint").alias("moves_that_day"),
-        F.sum(F.coalesce(F.col("day_qty"), zero())).over(running).cast(SUM_TYPE).alias("balance"),
+    return spread.select(
+        "item_id", "variant_id", F.col("on_day").alias("day"),
+        F.when(F.col("offset") == 0, F.col("moves_that_day")).otherwise(F.lit(0)).cast("bigint").alias("moves_that_day"),
+        F.col("balance").cast(SUM_TYPE).alias("balance"),
     )
 
 
