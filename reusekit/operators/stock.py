@@ -33,28 +33,34 @@ POSITION_COLUMNS = [
 ]
 
 
-def two_level_totals(df: DataFrame, key: str, measures: dict[str, F.Column]) -> DataFrame:
-    """Sums per (key, variant_id) and per key alone, from one scan and one shuffle.
+def two_level(df: DataFrame, key: str, aggregates: dict[str, F.Column]) -> DataFrame:
+    """Aggregates per (key, variant_id) and per key alone, from one scan and one shuffle.
 
     Grouping sets compute both levels in a single aggregate that is combined
-    map-side, so the busiest key is summed before its rows leave the scan. Rows
+    map-side, so the busiest key is reduced before its rows leave the scan. Rows
     have `whole` = true for the per-key level; a stored NULL variant only adds to
     the per-key level because no item row asks for it by value.
     """
     grouped = df.groupingSets([[key, "variant_id"], [key]], key, "variant_id").agg(
-        *[F.sum(expr).alias(name) for name, expr in measures.items()], F.grouping_id().alias("_gid")
+        *[agg.alias(name) for name, agg in aggregates.items()], F.grouping_id().alias("_gid")
     )
     return grouped.where((F.col("_gid") == 1) | F.col("variant_id").isNotNull()).select(
-        key, "variant_id", (F.col("_gid") == 1).alias("whole"), *measures
+        key, "variant_id", (F.col("_gid") == 1).alias("whole"), *aggregates
     )
 
 
-def _wildcard_join(rows: DataFrame, totals: DataFrame, key: str, measures: list[str]) -> DataFrame:
+def two_level_totals(df: DataFrame, key: str, measures: dict[str, F.Column]) -> DataFrame:
+    """Sums of `measures` at the two levels of `two_level`."""
+    return two_level(df, key, {name: F.sum(expr) for name, expr in measures.items()})
+
+
+def _wildcard_join(rows: DataFrame, totals: DataFrame, key: str, measures: list[str], fill: bool = True) -> DataFrame:
     """Attach measures to item rows under the variant wildcard rule.
 
     A NULL-variant item row takes its key's whole total, any other row its own
-    variant's total (0 when it has none). It is one equi-join on (key, whole,
-    variant), with 0 standing in for the variant on the whole-key level.
+    variant's total (0 when it has none, or NULL when `fill` is false). It is one
+    equi-join on (key, whole, variant), with 0 standing in for the variant on the
+    whole-key level.
     """
     t = totals.select(
         F.col(key).alias("_k"), F.col("whole").alias("_w"),
@@ -66,7 +72,10 @@ def _wildcard_join(rows: DataFrame, totals: DataFrame, key: str, measures: list[
         & (rows["variant_id"].isNull() == t["_w"])
         & (F.coalesce(rows["variant_id"], F.lit(0)) == t["_v"])
     )
-    picked = [F.coalesce(F.col(f"_t_{m}"), zero()).cast(SUM_TYPE).alias(m) for m in measures]
+    if fill:
+        picked = [F.coalesce(F.col(f"_t_{m}"), zero()).cast(SUM_TYPE).alias(m) for m in measures]
+    else:
+        picked = [F.col(f"_t_{m}").alias(m) for m in measures]
     return rows.join(t, cond, "left").select(*rows.columns, *picked)
 
 
@@ -259,6 +268,55 @@ SELECT * FROM first_surplus
 """
 
 
+def surplus_age(
+    t: Tables, as_of: dt.datetime = params.AS_OF, company_id: int = params.COMPANY_ID
+) -> DataFrame:
+    """How long each surplus position has sat still, so the oldest stock is offered first.
+
+    Per surplus row: the time of its last movement and of its last receipt (a
+    positive move) up to `as_of`, under the same variant rule as the balance, and
+    the whole days from the last movement to `as_of` (NULL when it never moved).
+    """
+    moves = t.stock_moves.where((F.col("company_id") == company_id) & (F.col("moved_at") <= ts_literal(as_of)))
+    last = two_level(
+        distinct_moves(moves.select("move_id", "item_id", "variant_id", "moved_at", "qty")),
+        "item_id",
+        {
+            "last_move_at": F.max("moved_at"),
+            "last_receipt_at": F.max(F.when(F.col("qty") > 0, F.col("moved_at"))),
+        },
+    )
+    rows = item_variant_rows(t).select("company_item_id", "item_id", "variant_id")
+    ages = _wildcard_join(rows, last, "item_id", ["last_move_at", "last_receipt_at"], fill=False).select(
+        F.col("company_item_id").alias("_c"), F.col("variant_id").alias("_v"), "last_move_at", "last_receipt_at"
+    )
+    s = stock_surplus(t, as_of, company_id)
+    joined = s.join(ages, (s["company_item_id"] == ages["_c"]) & s["variant_id"].eqNullSafe(ages["_v"]), "left")
+    return joined.select(
+        "company_item_id", "item_code", "variant_id", "variant_desc", "on_hand", "net",
+        "last_move_at", "last_receipt_at",
+        F.datediff(F.to_date(ts_literal(as_of)), F.to_date("last_move_at")).alias("idle_days"),
+    )
+
+
+SURPLUS_AGE_SQL = STOCK_POSITION_SQL + """,
+mv_t AS (
+  SELECT DISTINCT move_id, item_id, variant_id, moved_at, qty FROM stock_moves
+  WHERE company_id = 1 AND moved_at <= TIMESTAMP '2026-01-01 00:00:00'),
+aged AS (
+  SELECT p.*,
+    (SELECT max(moved_at) FROM mv_t WHERE mv_t.item_id = r.item_id
+       AND (p.variant_id IS NULL OR mv_t.variant_id = p.variant_id)) AS last_move_at,
+    (SELECT max(moved_at) FROM mv_t WHERE mv_t.item_id = r.item_id AND mv_t.qty > 0
+       AND (p.variant_id IS NULL OR mv_t.variant_id = p.variant_id)) AS last_receipt_at
+  FROM position p JOIN item_master r ON r.company_item_id = p.company_item_id
+  WHERE p.net > 0)
+SELECT company_item_id, item_code, variant_id, variant_desc, on_hand, net, last_move_at, last_receipt_at,
+  CAST(date_diff('day', CAST(last_move_at AS DATE), DATE '2026-01-01') AS INTEGER) AS idle_days
+FROM aged
+"""
+
+
 def write_surplus_snapshot(surplus_rows: DataFrame, path: str, as_of: dt.datetime) -> None:
     """Store a surplus snapshot in the partition of its as_of date.
 

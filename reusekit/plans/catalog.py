@@ -81,6 +81,10 @@ def first_surplus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _analysis(spark, tables_dir).first_surplus
 
 
+def surplus_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock.surplus_age(Tables(spark, tables_dir))
+
+
 # Demand and tier 1
 
 

@@ -123,3 +123,25 @@ def test_no_demand_gives_an_empty_typed_result(spark):
     out = a.reviewed
     assert out.count() == 0
     assert out.columns == substitutes.PROPOSAL_COLUMNS
+
+
+def test_surplus_age_follows_the_variant_rule_and_ignores_later_moves(spark):
+    entries = [(100, None, "OFM", D(1), T("2025-01-01"))]
+    moves = [
+        (1, 1, 1, 7, T("2025-06-01"), T("2025-06-01"), D(4)),
+        (2, 1, 1, 8, T("2025-12-30 10:00"), T("2025-12-30 10:00"), D(-1)),
+        (3, 1, 1, 7, T("2026-02-01"), T("2026-02-01"), D(9)),   # after the cut-off
+    ]
+    t = tables(
+        spark,
+        item_master=[_item(1, 11, 100), _item(2, 22, 200)],
+        item_variants=[(7, 1, "BRANCO"), (8, 1, "PRETO"), (9, 2, "AZUL")],
+        plan_entries=entries + [(200, 9, "OFA", D(2), T("2025-01-01"))],
+        stock_moves=moves,
+    )
+    got = {(r.item_code, r.variant_id): (r.last_move_at, r.last_receipt_at, r.idle_days)
+           for r in stock.surplus_age(t, AS_OF).collect()}
+    assert got == {
+        (11, 7): (T("2025-06-01"), T("2025-06-01"), 214),
+        (22, 9): (None, None, None),
+    }
