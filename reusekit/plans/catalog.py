@@ -70,15 +70,15 @@ def nonzero_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stock_surplus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _analysis(spark, tables_dir).surplus
+    return stock.surplus(_analysis(spark, tables_dir).position)
 
 
 def physical_surplus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stock.physical_surplus(_analysis(spark, tables_dir).surplus)
+    return stock.physical_surplus(stock.surplus(_analysis(spark, tables_dir).position))
 
 
 def first_surplus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _analysis(spark, tables_dir).first_surplus
+    return stock.first_surplus(stock.surplus(_analysis(spark, tables_dir).position))
 
 
 def surplus_age(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from reusekit import params
 from reusekit.operators import dimensions, similarity, stock, substitutes
 from reusekit.operators.demand import component_demand
 from reusekit.operators.items import similarity_candidates
+from reusekit.session import materialize
 from reusekit.sources.tables import Tables
 
 
@@ -49,7 +50,8 @@ class ReuseAnalysis:
 
     @cached_property
     def surplus(self) -> DataFrame:
-        return stock.surplus(self.position)
+        # Read by the first-surplus pick, the unmet test and the substitute pick.
+        return materialize(stock.surplus(self.position), "surplus")
 
     @cached_property
     def first_surplus(self) -> DataFrame:
@@ -69,7 +71,8 @@ class ReuseAnalysis:
 
     @cached_property
     def probes(self) -> DataFrame:
-        return similarity.unmet_probes(self.t, self.unmet)
+        # Read by the family match and the grid search; one row per requested item.
+        return materialize(similarity.unmet_probes(self.t, self.unmet), "probes")
 
     @cached_property
     def probe_dimensions(self) -> DataFrame:

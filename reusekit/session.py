@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the planner's jobs rely on: adaptive execution re-plans joins and
 # coalesces small shuffles at run time, and splits skewed join partitions.
@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
+    # Checkpoint files of materialized intermediates are removed once unreferenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -45,6 +47,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df: DataFrame, purpose: str = "intermediate") -> DataFrame:
+    """Write a reused intermediate once as Parquet in the shared checkpoint folder and read it back.
+
+    For tables bounded by the catalogue (surplus rows, requested items) that several
+    later stages read: they are computed once instead of once per use, a lost
+    executor re-reads the files instead of recomputing the inputs behind them, and
+    the file sizes give adaptive execution real statistics for its join choices.
+    """
+    path = os.path.join(work_dir(df.sparkSession, purpose), "table")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run's tables."""
     root = checkpoint_root(spark)
