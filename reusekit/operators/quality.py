@@ -12,7 +12,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from reusekit.operators.moves import MICROS_PER_HOUR, lag_micros
 from reusekit.sources.tables import Tables
@@ -21,11 +20,23 @@ KNOWN_ENTRY_TYPES = ("DC", "DD", "OFA", "OFM")
 
 
 def _beyond_first(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows beyond the first per key (the first by all columns, so the choice is stable)."""
-    order = [F.col(c).asc_nulls_first() for c in df.columns]
-    return df.withColumn("_n", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(
-        F.col("_n") > 1
-    ).drop("_n")
+    """Distinct rows that occur beyond the first per key, with `copies` = how many times.
+
+    The first row of a key is its smallest in column order (NULL first). Rows are
+    first counted per identical row, an aggregate combined map-side, so a key or a
+    group of copies holding a large share of the table shrinks to one row per
+    distinct value in every task before anything is shuffled; the per-key first
+    row is another such aggregate. Copies are counted, not written out one by one.
+    """
+    cols = list(df.columns)
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    firsts = counted.groupBy(*keys).agg(F.min(F.struct(*cols)).alias("_first")).select(
+        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_first"
+    )
+    joined = counted.join(firsts, [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)], "inner")
+    is_first = F.struct(*[F.col(c) for c in cols]).eqNullSafe(F.col("_first"))
+    copies = F.col("_n") - F.when(is_first, 1).otherwise(0)
+    return joined.select(*cols, copies.alias("copies")).where(F.col("copies") > 0)
 
 
 def _rules(t: Tables) -> list[tuple[str, str, Callable[[], DataFrame]]]:
@@ -53,10 +64,16 @@ def _rules(t: Tables) -> list[tuple[str, str, Callable[[], DataFrame]]]:
     ]
 
 
+def _offending_rows(frame: DataFrame) -> DataFrame:
+    """The number of offending rows of a rule's frame, weighting counted copies."""
+    weight = F.col("copies") if "copies" in frame.columns else F.lit(1)
+    return frame.agg(F.coalesce(F.sum(weight), F.lit(0)).cast("bigint").alias("rows"))
+
+
 def input_quality_report(t: Tables) -> DataFrame:
     """One row per rule: table_name, rule, rows (offending row count)."""
     counts = [
-        rows().agg(F.count(F.lit(1)).alias("rows")).select(
+        _offending_rows(rows()).select(
             F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "rows"
         )
         for table, rule, rows in _rules(t)

@@ -14,7 +14,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from reusekit import params
 from reusekit.functions.timeutil import ts_literal
@@ -243,14 +242,23 @@ def first_surplus(surplus_rows: DataFrame) -> DataFrame:
 
     The first row in a fixed order: lowest variant_id with NULL first, then lowest
     planning_id. Not the largest and not a sum.
+
+    The pick is the minimum of a struct whose leading fields are the sort keys
+    (struct order puts a NULL field first), so it is an aggregate combined map-side:
+    an item with a huge number of variants is reduced in every task before its
+    rows are shuffled, instead of being sorted whole in one task.
     """
-    order = Window.partitionBy("item_code").orderBy(
-        F.col("variant_id").asc_nulls_first(), F.col("planning_id").asc(), F.col("company_item_id").asc()
-    )
-    return (
-        surplus_rows.withColumn("_rn", F.row_number().over(order))
-        .where(F.col("_rn") == 1)
-        .select("item_code", "variant_id", "variant_desc", "planning_id", "net")
+    first = F.min(
+        F.struct(
+            F.col("variant_id"), F.col("planning_id"), F.col("company_item_id"), F.col("variant_desc"), F.col("net")
+        )
+    ).alias("_first")
+    return surplus_rows.groupBy("item_code").agg(first).select(
+        "item_code",
+        F.col("_first.variant_id").alias("variant_id"),
+        F.col("_first.variant_desc").alias("variant_desc"),
+        F.col("_first.planning_id").alias("planning_id"),
+        F.col("_first.net").alias("net"),
     )
 
 

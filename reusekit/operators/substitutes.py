@@ -118,14 +118,14 @@ def winning_decisions(decisions: DataFrame) -> DataFrame:
     d = decisions.withColumn("verdict", F.lower(F.trim(F.col("decision")))).where(
         F.col("verdict").isin("use", "reject")
     )
-    # Sorting key: latest time first, then reject before use.
-    order = Window.partitionBy("request_id", "item_code", "variant_id").orderBy(
-        F.col("decided_at").desc(), F.when(F.col("verdict") == "reject", 0).otherwise(1)
-    )
-    return (
-        d.withColumn("_rn", F.row_number().over(order))
-        .where(F.col("_rn") == 1)
-        .select("request_id", "item_code", "variant_id", "verdict", "decided_at")
+    # The winner is the maximum of (decided_at, is_reject): latest first, and at the
+    # same time true (reject) beats false (use). As an aggregate it is combined
+    # map-side, so a key with very many decisions never sits whole in one task.
+    latest = F.max(F.struct(F.col("decided_at"), (F.col("verdict") == "reject").alias("is_reject"))).alias("_w")
+    return d.groupBy("request_id", "item_code", "variant_id").agg(latest).select(
+        "request_id", "item_code", "variant_id",
+        F.when(F.col("_w.is_reject"), F.lit("reject")).otherwise(F.lit("use")).alias("verdict"),
+        F.col("_w.decided_at").alias("decided_at"),
     )
 
 
