@@ -21,8 +21,8 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from reusekit.operators.ranking import rank_within_groups
 from reusekit.operators.substitutes import winning_decisions
 
 FEATURES = [
@@ -98,11 +98,11 @@ def review_acceptance_model(
     model = fit_acceptance_model(training_rows(decisions, position, demand))
     featured = proposal_features(proposals, position, demand, "sub_item_code", "sub_variant_id")
     scored = score(model, featured)
-    order = Window.partitionBy("request_id").orderBy(
-        F.col("accept_probability").desc(), F.col("item_code").asc(), F.col("variant_id").asc_nulls_first()
-    )
-    return scored.select(
+    rows = scored.select(
         "request_id", "item_code", "variant_id", "description", "kind", "sub_item_code", "sub_variant_id",
         "sub_net", F.col("accept_probability").cast("double").alias("accept_probability"),
-        F.row_number().over(order).cast("int").alias("display_rank"),
     )
+    # A request can hold a large share of all proposals, so the rank is computed
+    # without sorting any request whole in one task.
+    order = [F.col("accept_probability").desc(), F.col("item_code").asc(), F.col("variant_id").asc_nulls_first()]
+    return rank_within_groups(rows, ["request_id"], order, "display_rank")

@@ -111,3 +111,29 @@ def test_quarantine_writes_each_offending_row_once_with_its_copies(spark, tmp_pa
     written = quality.quarantine(t, str(tmp_path / "q"))
     back = spark.read.parquet(written[("processed_shipments", "repeated_number")])
     assert rows_of(back.collect()) == rows_of([(5, t0, 3), (6, None, 1)])
+
+
+def test_rank_within_groups_matches_a_python_sort_when_one_group_holds_most_rows(spark):
+    from pyspark.sql import functions as F
+
+    from reusekit.operators.ranking import rank_within_groups
+
+    rows = [(1, (i * 7919) % 97 / 10.0, i % 5, f"r{i}") for i in range(300)]  # the hot group
+    rows += [(g, float(i % 3), i, None) for g in (2, 3) for i in range(4)]
+    rows += [(None, 1.0, 1, "a"), (None, 1.0, 1, "b"), (None, None, 2, "c")]  # NULL group, NULL score
+    rows += [(4, 2.5, 1, "x")] * 2  # two identical rows share nothing but get distinct ranks
+    df = spark.createDataFrame(rows, "grp bigint, score double, code bigint, note string").repartition(7)
+    order = [F.col("score").desc(), F.col("code").asc()]
+    got = rank_within_groups(df, ["grp"], order, "rank", partitions=6).collect()
+
+    assert len(got) == len(rows)
+    by_group = collections.defaultdict(list)
+    for r in got:
+        by_group[r.grp].append(r)
+    for grp, members in by_group.items():
+        ranks = sorted(r["rank"] for r in members)
+        assert ranks == list(range(1, len(members) + 1)), grp
+        # Walking in rank order, (score desc NULLS LAST, code asc) never goes backwards.
+        walk = sorted(members, key=lambda r: r["rank"])
+        keys = [(r.score is None, -(r.score or 0.0), r.code) for r in walk]
+        assert keys == sorted(keys), grp
