@@ -33,14 +33,19 @@ def build_session(master: str = "local[*]", app_name: str = "reusekit", shuffle_
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
-    On a cluster this setting names storage every executor can reach. Only when it is
-    unset (a laptop or a unit test) is a private folder created and registered.
+    On a cluster this setting names storage every executor can reach, and it must be
+    set: a folder on one machine would be lost with that machine. Only in local mode
+    (a laptop or a unit test) is a private folder created when it is unset.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                "spark.checkpoint.dir is not set; name a folder on storage that every executor can reach"
+            )
         root = tempfile.mkdtemp(prefix="reusekit-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
