@@ -137,3 +137,22 @@ def test_rank_within_groups_matches_a_python_sort_when_one_group_holds_most_rows
         walk = sorted(members, key=lambda r: r["rank"])
         keys = [(r.score is None, -(r.score or 0.0), r.code) for r in walk]
         assert keys == sorted(keys), grp
+
+
+def test_per_key_picks_plan_no_window_operator(spark):
+    surplus = spark.createDataFrame(
+        [(1, 100, 11, "X", None, None, D(1))],
+        "company_item_id bigint, planning_id bigint, item_code bigint, description string, "
+        "variant_id bigint, variant_desc string, net decimal(38,4)",
+    )
+    decisions = frame(spark, "review_decisions", [(1, 11, None, "use", T("2025-01-01"))])
+    t = tables(spark, stock_moves=[(7, 1, 1, None, T("2025-01-01"), T("2025-01-01"), D(1))])
+    frames = {
+        "first_surplus": stock.first_surplus(surplus),
+        "winning_decisions": substitutes.winning_decisions(decisions),
+        "duplicate_move": quality._beyond_first(t.stock_moves, ["move_id"]),
+    }
+    for name, df in frames.items():
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Window" not in plan, name
+        assert "Aggregate" in plan, name
