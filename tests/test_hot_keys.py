@@ -156,3 +156,30 @@ def test_per_key_picks_plan_no_window_operator(spark):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "Window" not in plan, name
         assert "Aggregate" in plan, name
+
+
+def test_rank_within_groups_is_a_permutation_in_order_for_random_inputs(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+    from pyspark.sql import functions as F
+
+    from reusekit.operators.ranking import rank_within_groups
+
+    row = st.tuples(st.one_of(st.none(), st.integers(0, 3)), st.one_of(st.none(), st.integers(-2, 2)))
+
+    @settings(max_examples=6, deadline=None)
+    @given(st.lists(row, min_size=1, max_size=60), st.integers(1, 5))
+    def check(rows, partitions):
+        df = spark.createDataFrame(rows, "grp int, score int")
+        got = rank_within_groups(df, ["grp"], [F.col("score").asc_nulls_last()], "rank", partitions).collect()
+        assert len(got) == len(rows)
+        groups = collections.defaultdict(list)
+        for r in got:
+            groups[r.grp].append((r["rank"], r.score))
+        for members in groups.values():
+            members.sort()
+            assert [m[0] for m in members] == list(range(1, len(members) + 1))
+            scores = [(s is None, s or 0) for _, s in members]
+            assert scores == sorted(scores)
+
+    check()
