@@ -26,6 +26,8 @@ SUM_TYPE = "decimal(38,4)"
 def zero():
     """A decimal zero of the sum type, for rows that nothing matched."""
     return F.lit(0).cast(SUM_TYPE)
+
+
 POSITION_COLUMNS = [
     "company_item_id", "planning_id", "item_code", "description", "variant_id", "variant_desc",
     "demand", "open_orders", "on_hand", "net",
