@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reusekit.llm import byte_bpe, secret_scan, url_filter
+from reusekit.llm import byte_bpe, decontamination, quality_svm, secret_scan, simhash_dedup, toxicity as toxic, url_filter
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -33,3 +33,23 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     return url_filter.judge_urls(_table(spark, tables_dir, "pages"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, and where."""
+    return decontamination.find_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return simhash_dedup.near_duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document."""
+    return toxic.score_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document."""
+    return quality_svm.score_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
