@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reusekit.llm import byte_bpe, decontamination, quality_svm, secret_scan, simhash_dedup, toxicity as toxic, url_filter
+from reusekit.llm import byte_bpe, decontamination, quality_svm, secret_scan, simhash_dedup, url_filter
+from reusekit.llm import quality_outliers as outliers
+from reusekit.llm import toxicity as toxic
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -53,3 +55,8 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document."""
     return quality_svm.score_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def quality_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents pass the counts and are normal for their language and source."""
+    return outliers.quality_verdicts(_table(spark, tables_dir, "documents"))
