@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reusekit.llm import byte_bpe, decontamination, quality_svm, secret_scan, simhash_dedup, url_filter
+from reusekit.llm import byte_bpe, decontamination, quality_svm, secret_scan, simhash_dedup, url_filter, warc
 from reusekit.llm import quality_outliers as outliers
 from reusekit.llm import toxicity as toxic
 
@@ -60,3 +60,8 @@ def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents pass the counts and are normal for their language and source."""
     return outliers.quality_verdicts(_table(spark, tables_dir, "documents"))
+
+
+def warc_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to WARC archives and read back."""
+    return warc.round_trip(_table(spark, tables_dir, "pages"))
