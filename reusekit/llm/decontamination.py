@@ -21,6 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -168,6 +169,16 @@ class ItemIndex:
         return found
 
 
+def _parts(items: DataFrame) -> list[Broadcast]:
+    """Ids and texts of all items that have a word, in parts of about PART_BYTES."""
+    wanted = items.select("item_id", "text").where(F.length(F.trim("text")) > 0)
+    size = wanted.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    count = -(-size // PART_BYTES)
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(count, 1)))
+    rows = (wanted.where(part == k).collect() for k in range(count))
+    return [items.sparkSession.sparkContext.broadcast([tuple(row) for row in own]) for own in rows if own]
+
+
 def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item: doc_id, item_id, first_word, n_words, similarity.
 
@@ -175,6 +186,7 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     equals, the first). Of `items`, item_id and text are read; they are the queries of
     the search, and are taken in parts of bounded size.
     """
+    item_type = to_arrow_type(items.schema["item_id"].dataType)
     schema = T.StructType(
         [
             docs.schema["doc_id"],
@@ -184,16 +196,8 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
             T.StructField("similarity", T.DoubleType()),
         ]
     )
-    item_type = to_arrow_type(items.schema["item_id"].dataType)
-    texts = docs.select("doc_id", "text")
-    wanted = items.select("item_id", "text").where(F.length(F.trim("text")) > 0)
-    size = wanted.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = -(-size // PART_BYTES) or 1
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-
-    def search(rows: list) -> DataFrame:
-        sent = docs.sparkSession.sparkContext.broadcast([(row[0], row[1]) for row in rows])
 
+    def search(sent: Broadcast) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = ItemIndex([text for _, text in sent.value])
             ids = pa.array([item for item, _ in sent.value], item_type)
@@ -212,11 +216,25 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
                         schema.names,
                     )
 
-        return texts.mapInArrow(run, schema)
+        return docs.select("doc_id", "text").mapInArrow(run, schema)
 
-    return reduce(DataFrame.union, [search(wanted.where(part == k).collect()) for k in range(parts)])
+    found = [search(sent) for sent in _parts(items)]
+    return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], schema)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item; columns stay as they are."""
-    return docs.join(find_items(docs, items).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    at = docs.columns.index("text")
+
+    def clean(rows: DataFrame, sent: Broadcast) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index = ItemIndex([text for _, text in sent.value])
+            for batch in batches:
+                keep = np.ones(batch.num_rows, bool)
+                for block in blocks(batch.column(at), lower=True):
+                    keep[[block.first + text for text, _ in index.search(block)]] = False
+                yield batch.filter(pa.array(keep))
+
+        return rows.mapInArrow(run, rows.schema)
+
+    return reduce(clean, _parts(items), docs)

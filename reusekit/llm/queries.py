@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reusekit.llm import byte_bpe, decontamination, quality_svm, secret_scan, simhash_dedup, url_filter, warc
+from reusekit.llm import byte_bpe, decontamination, interpolated_lm, quality_svm, secret_scan, simhash_dedup, url_filter, warc
 from reusekit.llm import quality_outliers as outliers
 from reusekit.llm import toxicity as toxic
 
@@ -65,3 +65,8 @@ def quality_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def warc_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page written to WARC archives and read back."""
     return warc.round_trip(_table(spark, tables_dir, "pages"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document, by words alone and by the interpolated model."""
+    return interpolated_lm.score_documents(_table(spark, tables_dir, "documents"))

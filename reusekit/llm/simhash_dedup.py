@@ -228,8 +228,11 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """The documents whose doc_id is the smallest of their group; columns stay as they are."""
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """One document of each group, that with the smallest doc_id; columns stay as they are."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    # Stored first, so that Spark knows its size and need not shuffle the texts if it is small.
+    others = materialize(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "near-duplicates")
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)

@@ -271,20 +271,21 @@ def score_texts(network: Network, texts: pa.Array) -> np.ndarray:
     return np.concatenate(found).astype(np.float64)
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1, per_class: int = PER_CLASS) -> DataFrame:
-    """doc_id, held_out, score and predicted of every document.
-
-    The network learns from labelled documents outside fold `held_out` only. Null
-    texts score as empty ones do.
-    """
+def fit(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1, per_class: int = PER_CLASS) -> Network:
+    """A network that has learned from labelled documents outside fold `held_out`."""
     usable = fold(F.col("doc_id"), folds) != held_out
-    network = train(labelled_sample(docs, labels, "toxic", usable, per_class))
-    sent = docs.sparkSession.sparkContext.broadcast(network)
+    return train(labelled_sample(docs, labels, "toxic", usable, per_class))
+
+
+def score_documents(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1) -> DataFrame:
+    """doc_id, held_out, score and predicted of every document; null texts score as empty ones do."""
+    sent = docs.sparkSession.sparkContext.broadcast(fit(docs, labels, folds, held_out))
     schema = T.StructType([docs.schema["doc_id"], T.StructField("score", T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score_texts(sent.value, batch.column(1)))], schema.names)
+            scores = pa.array(score_texts(sent.value, batch.column(1)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), scores], schema.names)
 
     scored = docs.select("doc_id", "text").mapInArrow(run, schema)
     return scored.select(
@@ -296,6 +297,12 @@ def score_documents(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that are not predicted to be toxic; columns stay as they are."""
-    toxic = score_documents(docs, labels).where(F.col("predicted") == 1).select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    """The documents whose score stays below THRESHOLD; columns stay as they are."""
+    sent = docs.sparkSession.sparkContext.broadcast(fit(docs, labels))
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(score_texts(sent.value, batch.column(at)) < THRESHOLD))
+
+    return docs.mapInArrow(run, docs.schema)
