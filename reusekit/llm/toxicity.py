@@ -3,9 +3,10 @@
 A text is read in overlapping windows of words, and its score is that of its worst
 window, so a single insult in a long text counts. A word enters the network as
 
-* what its spelling looks like: its letter counts, through learned weights
-* what the word is: a learned vector, which starts from how much more often the
-  word occurs in toxic than in other texts, measured in standard errors
+* how often each letter occurs in it, through learned weights
+* learned vectors for its first three and first six bytes, and for all of it, which
+  start from how much more often that occurs in toxic than in other texts, measured
+  in standard errors; so an insult is known in forms that were never seen
 
 Two gated recurrent layers read a window from either end. A learned attention
 weight for each word then pools their states into one, which gives the score.
@@ -17,7 +18,7 @@ each pass learns from the window of a text that scores highest so far.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +30,13 @@ from reusekit.llm.samples import fold, labelled_sample
 from reusekit.llm.words import Block, blocks
 
 WINDOW, STRIDE = 40, 20
-STATE, SPELLING = 8, 4
+STATE, SPELLING, VECTOR = 8, 4, 2
+# Bytes from the start of a word that have a vector; 0 stands for the whole word.
+OPENINGS = (0, 6, 3)
 # Labelled texts used for each class.
 PER_CLASS = 1000
-EPOCHS, RATE, BATCH = 8, 0.02, 64
+# Training steps, of BATCH windows each; which windows teach is decided anew in each phase.
+PHASES, STEPS, RATE, BATCH = 10, 40, 0.02, 64
 VOCABULARY = 20_000
 THRESHOLD = 0.7
 
@@ -85,22 +89,22 @@ class Inputs:
     Position 0 stands for no word.
     """
 
-    known: np.ndarray  # row of the word in the vocabulary, 0 if it has none
+    known: np.ndarray  # row of each opening in its vocabulary, 0 if it has none
     letters: np.ndarray
     windows: np.ndarray
     text: np.ndarray
 
 
 class Network:
-    def __init__(self, vocabulary: np.ndarray, weight: np.ndarray):
-        """`vocabulary`: sorted word hashes; `weight`: how typical of toxic texts each is."""
+    def __init__(self, openings: list[tuple[np.ndarray, np.ndarray]]):
+        """`openings`: for each length, sorted hashes and how typical of toxic texts each is."""
         rng = np.random.default_rng(1)
-        self.vocabulary = vocabulary
-        words = np.zeros((len(vocabulary) + 1, 4), np.float32)
-        words[1:, 0] = weight
-        size = 4 + SPELLING
-        self.p = {
-            "words": words,
+        self.vocabularies = [hashes for hashes, _ in openings]
+        size = VECTOR * len(openings) + SPELLING
+        self.p = {f"opening_{k}": np.zeros((len(weight) + 1, VECTOR)) for k, (_, weight) in enumerate(openings)}
+        for k, (_, weight) in enumerate(openings):
+            self.p[f"opening_{k}"][1:, 0] = weight
+        self.p |= {
             "letters": rng.normal(0, 0.02, (32, SPELLING)),
             "out": rng.normal(0, 0.3, 2 * STATE),
             "bias": np.zeros(1),
@@ -114,22 +118,26 @@ class Network:
 
     def inputs(self, block: Block) -> Inputs:
         """The block's words must be trimmed."""
-        hashes, first, place = np.unique(block.hashes(), return_index=True, return_inverse=True)
-        row = np.searchsorted(self.vocabulary, hashes)
-        hit = self.vocabulary[np.minimum(row, len(self.vocabulary) - 1)] == hashes if len(self.vocabulary) else hashes < 0
+        _, first, place = np.unique(block.hashes(), return_index=True, return_inverse=True)
+        known = np.zeros((len(first) + 1, len(OPENINGS)), np.int64)
+        for k, (length, vocabulary) in enumerate(zip(OPENINGS, self.vocabularies, strict=True)):
+            hashes = opening(block, length).hashes()[first]
+            row = np.searchsorted(vocabulary, hashes)
+            known[1:, k] = np.where(np.append(vocabulary, np.uint64(0))[row] == hashes, row + 1, 0)
         start, text = windows(block.word_offsets)
         at = start[:, None] + np.arange(WINDOW)
         inside = at < block.word_offsets[1:][text][:, None]
         place = np.append(place + 1, 0)
         return Inputs(
-            np.append(0, np.where(hit, row + 1, 0)),
+            known,
             np.concatenate([np.zeros((1, 32), np.float32), letter_counts(block, first)]),
             np.where(inside, place[np.minimum(at, len(place) - 1)], 0),
             text,
         )
 
     def _vectors(self, known: np.ndarray, letters: np.ndarray) -> np.ndarray:
-        return np.concatenate([self.p["words"][known], letters @ self.p["letters"]], axis=1)
+        openings = [self.p[f"opening_{k}"][known[:, k]] for k in range(len(OPENINGS))]
+        return np.concatenate([*openings, letters @ self.p["letters"]], axis=1)
 
     def _read(self, side: str, vectors: np.ndarray, places: np.ndarray, keep: list | None = None) -> np.ndarray:
         """States after each word of each window; where there is no word the state stays."""
@@ -206,15 +214,21 @@ class Network:
             g[f"in_{side}"], g[f"state_{side}"] = vectors.T @ d_given, g_state
             g[f"bias_{side}"] = d_given.sum(axis=0)
             d_vectors += d_given @ self.p[f"in_{side}"].T
-        g["letters"] = letters.T @ d_vectors[:, 4:]
-        g["words"] = np.zeros_like(self.p["words"])
-        np.add.at(g["words"], known, d_vectors[:, :4])
-        g["words"][0] = 0
+        g["letters"] = letters.T @ d_vectors[:, -SPELLING:]
+        for k in range(len(OPENINGS)):
+            own = g[f"opening_{k}"] = np.zeros_like(self.p[f"opening_{k}"])
+            np.add.at(own, known[:, k], d_vectors[:, k * VECTOR : (k + 1) * VECTOR])
+            own[0] = 0
         return g
 
 
+def opening(block: Block, length: int) -> Block:
+    """The same texts with each word cut to its first bytes; 0 leaves words whole."""
+    return replace(block, ends=np.minimum(block.ends, block.starts + length)) if length else block
+
+
 def word_weights(block: Block, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Words in at least three texts, by hash, and how typical of label 1 each is (-1 to 3)."""
+    """Words (or openings) in at least three texts, by hash, and how typical of label 1 each is (-1 to 3)."""
     pairs = np.unique(np.stack([block.hashes(), block.text_of_word().astype(np.uint64)], 1), axis=0)
     words, row = np.unique(pairs[:, 0], return_inverse=True)
     toxic = labels[pairs[:, 1].astype(np.int64)]
@@ -232,32 +246,34 @@ def train(sample: Sequence[tuple[str, int]]) -> Network:
     labels = np.array([label for _, label in sample], np.float32)
     block = next(blocks(pa.array([text for text, _ in sample]), lower=True, block_bytes=1 << 40), None)
     if block is None:
-        return Network(np.zeros(0, np.uint64), np.zeros(0))
+        return Network([(np.zeros(0, np.uint64), np.zeros(0))] * len(OPENINGS))
     trim(block)
-    network = Network(*word_weights(block, labels))
+    network = Network([word_weights(opening(block, length), labels) for length in OPENINGS])
     x = network.inputs(block)
     first = np.searchsorted(x.text, np.arange(len(labels)))
-    typical = np.maximum(network.p["words"][x.known, 0], 0)[x.windows].sum(axis=1)
+    typical = np.maximum(network._vectors(x.known, x.letters)[:, : -SPELLING : VECTOR].sum(axis=1), 0)[x.windows].sum(axis=1)
     rng = np.random.default_rng(2)
     mean = {k: np.zeros_like(v) for k, v in network.p.items()}
     square = {k: np.zeros_like(v) for k, v in network.p.items()}
-    step = 0
-    for epoch in range(EPOCHS):
-        by_score = typical if epoch == 0 else network.scores(x) if epoch % 3 == 1 else by_score
+    by_score = typical
+    for phase in range(PHASES):
+        if phase % 3 == 1:
+            by_score = network.scores(x)
         worst = np.lexsort((by_score, x.text))[np.append(first[1:], len(x.text)) - 1]
         # A text that is not toxic has no toxic window, so any of them can teach that.
         other = first + (rng.random(len(first)) * np.diff(np.append(first, len(x.text)))).astype(int)
         chosen = np.concatenate([worst, other[labels == 0]])
         wanted = np.concatenate([labels, labels[labels == 0]])
-        order = rng.permutation(len(chosen))
-        for k in range(0, len(order), BATCH):
-            part = order[k : k + BATCH]
-            step += 1
+        order = np.concatenate([rng.permutation(len(chosen)) for _ in range(1 + STEPS * BATCH // len(chosen))])
+        for k in range(STEPS):
+            part = order[k * BATCH : (k + 1) * BATCH]
+            step = phase * STEPS + k + 1
             for name, g in network.gradients(x, chosen[part], wanted[part]).items():
                 mean[name] += 0.1 * (g - mean[name])
                 square[name] += 0.01 * (g * g - square[name])
-                size = RATE * (1 - epoch / EPOCHS) * (0.1 if name == "words" else 1)
-                network.p[name] -= size * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-6)
+                rate = RATE * (1 - phase / PHASES) * (0.1 if name.startswith("opening") else 1)
+                size = np.sqrt(square[name] / (1 - 0.99**step)) + 1e-6
+                network.p[name] -= rate * mean[name] / (1 - 0.9**step) / size
     return network
 
 
