@@ -123,7 +123,8 @@ class Network:
         for k, (length, vocabulary) in enumerate(zip(OPENINGS, self.vocabularies, strict=True)):
             hashes = opening(block, length).hashes()[first]
             row = np.searchsorted(vocabulary, hashes)
-            known[1:, k] = np.where(np.append(vocabulary, np.uint64(0))[row] == hashes, row + 1, 0)
+            hit = (row < len(vocabulary)) & (np.append(vocabulary, np.uint64(0))[row] == hashes)
+            known[1:, k] = np.where(hit, row + 1, 0)
         start, text = windows(block.word_offsets)
         at = start[:, None] + np.arange(WINDOW)
         inside = at < block.word_offsets[1:][text][:, None]
