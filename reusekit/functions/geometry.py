@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EXACT = "decimal(18,6)"
+EXACT = "decimal(38,6)"
+# Measures further apart than a thousand kilometres count as just that far apart.
+FARTHEST = 1_000_000_000
 
 
 def sorted_axes(x: Column, y: Column, z: Column) -> list[Column]:
@@ -26,7 +28,8 @@ def squared_distance(a: list[Column], b: list[Column]) -> Column:
     """Exact squared distance between two sorted triples."""
     total = None
     for p, q in zip(a, b):
-        diff = p - q
+        apart = F.coalesce(F.try_subtract(p, q), F.lit(FARTHEST).cast(EXACT))
+        diff = F.least(F.greatest(apart, F.lit(-FARTHEST)), F.lit(FARTHEST)).cast("decimal(16,6)")
         term = diff * diff
         total = term if total is None else total + term
     return total
@@ -42,5 +45,6 @@ def orientation_free_distance(x1: Column, y1: Column, z1: Column, x2: Column, y2
 
 
 def grid_cell(value: Column, cell: float) -> Column:
-    """Index of the grid cell of side `cell` that holds `value`."""
-    return F.floor(value / F.lit(cell)).cast("bigint")
+    """Index of the grid cell of side `cell` that holds `value`; values beyond all reason share one cell."""
+    usual = F.floor(value.try_cast("decimal(18,6)") / F.lit(cell)).cast("bigint")
+    return F.coalesce(usual, F.floor(value / F.lit(cell)).try_cast("decimal(18,0)").cast("bigint"), F.lit(0))

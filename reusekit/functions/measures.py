@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Strict form: optional minus, digits, optional comma and digits, nothing else.
-STRICT_PATTERN = r"^-?[0-9]+(,[0-9]+)?$"
+STRICT_PATTERN = r"^-?[0-9]+(,[0-9]+)?\z"
 # Lenient form after trimming: optional minus, digits with one comma or dot as the decimal point.
-LENIENT_PATTERN = r"^-?([0-9]+([.,][0-9]*)?|[.,][0-9]+)$"
+LENIENT_PATTERN = r"^-?([0-9]+([.,][0-9]*)?|[.,][0-9]+)\z"
 
 STRICT_TYPE = "decimal(38,6)"
 
@@ -26,6 +26,12 @@ def parse_measure_strict(text: Column) -> Column:
 def parse_measure_rounded(text: Column) -> Column:
     """Comma or dot decimal, blanks ignored, rounded half to even; anything else is 0."""
     trimmed = F.trim(text)
-    number = F.regexp_replace(trimmed, ",", ".").try_cast("decimal(38,9)")
-    rounded = F.bround(number, 0).try_cast("bigint")
+    # Decided from the digits, as a cast to a decimal type would round a first time.
+    digits = F.regexp_extract(trimmed, r"^-?([0-9]*)", 1)
+    fraction = F.regexp_extract(trimmed, r"[.,]([0-9]*)", 1)
+    whole = F.when(digits == "", F.lit(0)).otherwise(digits.try_cast("bigint"))
+    half = fraction.rlike(r"^50*\z")
+    up = (fraction >= "5") & (~half | (whole % 2 == 1))
+    size = F.try_add(whole, F.when(up, F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
+    rounded = F.when(trimmed.startswith("-"), -size).otherwise(size)
     return F.when(trimmed.rlike(LENIENT_PATTERN), F.coalesce(rounded, F.lit(0))).otherwise(F.lit(0)).cast("bigint")

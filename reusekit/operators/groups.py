@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reusekit.functions.geometry import EXACT, distance_from_squared, grid_cell, sorted_axes, squared_distance
 from reusekit.functions.text import family_key
-from reusekit.session import checkpoint_root
+from reusekit.session import checkpoint_root, materialize
 
 NEIGHBOUR_DISTANCE = 5
 LINK_DISTANCE = 1
@@ -137,6 +137,7 @@ def similar_item_groups(active: DataFrame, dims: DataFrame, radius: float = LINK
         F.min("item_code").alias("point"), F.count(F.lit(1)).alias("size")
     )
     links = point_pairs(nodes, radius, keys=("family",)).select(F.col("p1").alias("src"), F.col("p2").alias("dst"))
+    links = materialize(links, "item-links")  # read again in every round
     labels = connected_components(nodes.select(F.col("point").alias("node")), links)
     members = items.join(nodes, ["family", "a", "b", "c"]).select("item_code", F.col("point").alias("node"))
     grouped = members.join(labels, "node")

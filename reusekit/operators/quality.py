@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from reusekit.operators.moves import MICROS_PER_HOUR, lag_micros
 from reusekit.sources.tables import Tables
 
+INPUTS = (
+    "item_master", "item_variants", "item_attributes", "plan_entries", "stock_moves", "bom_lines", "work_orders",
+    "shipment_orders", "processed_shipments",
+)
 KNOWN_ENTRY_TYPES = ("DC", "DD", "OFA", "OFM")
 
 
@@ -40,6 +44,8 @@ def _beyond_first(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _rules(t: Tables) -> list[tuple[str, str, Callable[[], DataFrame]]]:
+    for name in INPUTS:  # a table of another type fails here, whether or not a rule reads it
+        t.table(name)
     im = t.item_master
     late = lag_micros() > 24 * MICROS_PER_HOUR
     return [

@@ -19,12 +19,9 @@ UNIT_ONE = "unidade"
 UNIT_MANY = "unidades"
 VARIANT_TEXT = " porem há saldo do mesmo item com a mascara "
 SIMILAR_TEXT = " porem há saldo do item -"
-INTRO_TEXT = "Para o próximo carregamento do pedido {request} temos como demanda os itens:"
-SIMILAR_HEADING = "E para os itens a seguir há itens semelhantes com saldo que gostaríamos de validar também:"
-CLOSING_TEXT = (
-    "Pode por favor verificar se estes itens existem fisicamente e se estão disponíveis "
-    "para utilizarmos neste próximo carregamento?"
-)
+INTRO_TEXT = "O pedido {request} pede peças que o estoque já pode cobrir com outra cor:"
+SIMILAR_HEADING = "Peças de medidas quase iguais que podem substituir as pedidas:"
+CLOSING_TEXT = "Confira cada peça na prateleira antes de liberar a fabricação e responda quais servem."
 SUBJECT_TEXT = "Aproveitamento de estoque - pedido "
 
 

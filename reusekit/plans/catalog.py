@@ -20,8 +20,9 @@ from reusekit.operators import demand as demand_ops
 from reusekit.operators import similarity as sim
 from reusekit.plans import outbox, shipment_check
 from reusekit.plans.reuse import ReuseAnalysis
-from reusekit.session import work_dir
+from reusekit.session import materialize, work_dir
 from reusekit.sources import drawings
+from reusekit.sources.runs import write_run
 from reusekit.sources.tables import Tables
 from reusekit.streaming import balances, releases
 
@@ -70,7 +71,10 @@ def nonzero_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stock_surplus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stock.surplus(_analysis(spark, tables_dir).position)
+    """Surplus positions, also stored as the snapshot of their date in a working folder."""
+    a = _analysis(spark, tables_dir)
+    stock.write_surplus_snapshot(a.surplus, os.path.join(work_dir(spark, "snapshots"), "surplus"), a.as_of)
+    return a.surplus
 
 
 def physical_surplus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,8 +183,9 @@ def apply_review(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reuse_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The flagship analysis: reviewed proposals of both tiers for every request."""
-    return _analysis(spark, tables_dir).reviewed
+    """The flagship analysis: reviewed proposals of both tiers for every request, stored as a run's table."""
+    path = os.path.join(work_dir(spark, "proposals"), "proposals")
+    return spark.read.parquet(write_run(_analysis(spark, tables_dir).reviewed, path, run_id="daily"))
 
 
 def proposal_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,7 +275,7 @@ def drawing_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attachment_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = _analysis(spark, tables_dir)
-    return reports.attachment_manifest(a.reviewed, drawings.drawing_index(a.t.drawings))
+    return reports.attachment_manifest(materialize(a.reviewed, "reviewed"), drawings.drawing_index(a.t.drawings))
 
 
 def day_part(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -343,8 +348,8 @@ def stock_balance_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = work_dir(spark, "balance-stream")
     table = os.path.join(work, "balances")
     q = balances.start_balance_stream(
-        spark, tables_dir, table_path=table, checkpoint_path=os.path.join(work, "checkpoint"),
-        file_pattern="stock_moves.parquet",
+        spark, _tables(spark, tables_dir).stream_path("stock_moves"), table_path=table,
+        checkpoint_path=os.path.join(work, "checkpoint"),
     )
     q.awaitTermination()
     return balances.read_balances(spark, table)
@@ -356,8 +361,8 @@ def shipment_release_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = work_dir(spark, "release-stream")
     table = os.path.join(work, "releases")
     q = releases.start_release_stream(
-        spark, tables_dir, work_orders=t.work_orders, table_path=table,
-        checkpoint_path=os.path.join(work, "checkpoint"), file_pattern="shipment_orders.parquet",
+        spark, t.stream_path("shipment_orders"), work_orders=t.work_orders, table_path=table,
+        checkpoint_path=os.path.join(work, "checkpoint"),
     )
     q.awaitTermination()
     return releases.read_releases(spark, table)

@@ -2,14 +2,13 @@
 
 Instead of mailing, each run stores its reports (subject, body, attachment paths)
 in its own partition of an outbox table, which a mailer reads. A run with no
-proposals stores nothing. Requested drawings that are missing are logged and kept
+proposals stores no reports, and clears those of an earlier try. Requested drawings that are missing are logged and kept
 in a side table next to the outbox.
 """
 
 from __future__ import annotations
 
 import logging
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,37 +16,25 @@ from pyspark.sql import functions as F
 from reusekit.operators import reports, shipments
 from reusekit.operators.demand import reconcile_requirements
 from reusekit.plans.reuse import ReuseAnalysis
-from reusekit.session import checkpoint_root
+from reusekit.session import checkpoint_root, materialize
 from reusekit.sources.drawings import drawing_index
-from reusekit.sources.ledger import path_exists
+from reusekit.sources.runs import write_run
 
 log = logging.getLogger(__name__)
 
 OUTBOX_COLUMNS = ["run_id", "request_id", "subject", "body", "attachments", "proposals"]
 
 
-def _write_partition(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
-
-
 def run_outbox(spark: SparkSession, a: ReuseAnalysis, path: str, run_id: str) -> DataFrame:
     """Build this run's reports, store them in the run's outbox partition and return them."""
     checkpoint_root(spark)
     reviewed = a.reviewed.checkpoint(eager=True)
     manifest = reports.attachment_manifest(reviewed, drawing_index(a.t.drawings)).checkpoint(eager=True)
-    out = reports.report_outbox(reports.text_report(reviewed, a.as_of), manifest, run_id)
-    if not reviewed.take(1):
-        log.info("run %s: nothing proposed; no reports stored", run_id)
-        return out.limit(0)
     missing = manifest.where((F.col("role") == "requested") & ~F.col("found"))
-    missing_count = missing.count()
-    if missing_count:
+    if missing_count := missing.count():
         log.warning("run %s: %d requested drawings are missing", run_id, missing_count)
-        _write_partition(missing.withColumn("run_id", F.lit(run_id)), path + "_missing_drawings")
-    _write_partition(out, path)
-    partition = os.path.join(path, f"run_id={run_id}")
-    if not path_exists(spark, partition):
-        return out.limit(0)
+    write_run(missing, path + "_missing_drawings", run_id)
+    partition = write_run(reports.report_outbox(reports.text_report(reviewed, a.as_of), manifest, run_id), path, run_id)
     return spark.read.parquet(partition).select(F.lit(run_id).alias("run_id"), *OUTBOX_COLUMNS[1:])
 
 
@@ -58,4 +45,5 @@ def html_reports(a: ReuseAnalysis) -> DataFrame:
     colours = reports.request_colours(
         lines.where(F.col("sales_order_id").isNotNull()).withColumnRenamed("sales_order_id", "request_id")
     )
-    return reports.html_report(reconcile_requirements(t), a.reviewed, colours)
+    # Several sections read the proposals, so they are made once.
+    return reports.html_report(reconcile_requirements(t), materialize(a.reviewed, "reviewed"), colours)

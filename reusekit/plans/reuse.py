@@ -142,14 +142,3 @@ class ReuseAnalysis:
 def reuse_proposals(t: Tables, as_of: dt.datetime = params.AS_OF, company_id: int = params.COMPANY_ID) -> DataFrame:
     """Reviewed proposals of both tiers, at most one per demand row."""
     return ReuseAnalysis(t, as_of, company_id).reviewed
-
-
-def write_proposals(proposals: DataFrame, path: str, run_id: str) -> None:
-    """Store a run's proposals in its own partition; a rerun of the run replaces only it."""
-    (
-        proposals.withColumn("run_id", F.lit(run_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(path)
-    )

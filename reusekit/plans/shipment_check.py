@@ -5,11 +5,10 @@ lines with physical surplus of the same item, stores those matches in the run's
 partition, and finally records released shipments in the ledger. An unreleased
 shipment stays pending and is checked again next run.
 
-Restart safety: the pending set is stored under the run's state folder before
-anything else is written and reused when the run is retried, the matches
-overwrite only the run's partition, and the ledger append comes last and only adds
-numbers it lacks. A retry therefore stores the same matches and appends nothing
-twice, even if it happens after the append.
+Restart safety: the pending set and then its matches are stored under the run's
+state folder, and a retry reuses both, whatever has arrived or moved since. The
+ledger append comes last. It records only shipments of the run's pending set, so one
+that came in meanwhile waits for the next run, and only numbers that it lacks.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from reusekit import params
 from reusekit.operators import shipments, stock
 from reusekit.sources.ledger import append_ledger, init_ledger, path_exists, read_ledger
-from reusekit.session import checkpoint_root
+from reusekit.sources.runs import write_run
 from reusekit.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -60,21 +59,17 @@ def incremental_shipment_check(
     if not path_exists(spark, ledger_path):
         init_ledger(t.processed_shipments, ledger_path)
     pending = _pending_for_run(spark, t, ledger_path, os.path.join(state_path, f"run_id={run_id}"), min_shipment_no)
-    lines = shipments.shipment_lines(t, pending)
-    physical = stock.physical_surplus(stock.stock_surplus(t, as_of, company_id))
-    checkpoint_root(spark)
-    matches = shipments.shipment_stock_matches(lines, physical).checkpoint(eager=True)
+    matches_path = os.path.join(state_path, f"run_id={run_id}", "matches")
+    if not path_exists(spark, os.path.join(matches_path, "_SUCCESS")):
+        lines = shipments.shipment_lines(t, pending)
+        physical = stock.physical_surplus(stock.stock_surplus(t, as_of, company_id))
+        shipments.shipment_stock_matches(lines, physical).write.mode("overwrite").parquet(matches_path)
+    matches = spark.read.parquet(matches_path)
     if matches.take(1):
-        (
-            matches.withColumn("run_id", F.lit(run_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_id")
-            .parquet(out_path)
-        )
+        write_run(matches, out_path, run_id)
     else:
         log.info("run %s: no shipment line has physical surplus; nothing stored", run_id)
-    released = shipments.released_shipments(t, min_shipment_no)
+    released = shipments.released_shipments(t, min_shipment_no).join(pending, "shipment_no", "left_semi")
     added = append_ledger(spark, released, ledger_path, run_id, recorded_at or as_of)
     log.info("run %s: %d released shipments recorded", run_id, added)
     return stored_matches(spark, out_path, run_id, matches)

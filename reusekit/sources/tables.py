@@ -89,6 +89,10 @@ class Tables:
     def path(self, name: str) -> str:
         return os.path.join(self.base, f"{name}.parquet")
 
+    def stream_path(self, name: str) -> str:
+        """Path of a table for a stream, which takes a lone file only as the match of a pattern."""
+        return os.path.join(self.base, f"{{{name}.parquet}}")
+
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.path(name), SCHEMAS[name], name)

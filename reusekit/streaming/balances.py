@@ -48,17 +48,14 @@ def start_balance_stream(
     table_path: str,
     checkpoint_path: str,
     available_now: bool = True,
-    file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the balance stream over Parquet files of moves arriving in the folder `source`.
 
-    `file_pattern` restricts which file names in the folder belong to the feed.
+    `source` may be a glob pattern.
     """
     use_rocksdb_state(spark)
     reader = spark.readStream.schema(STOCK_MOVES)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     moves = reader.parquet(source)

@@ -42,12 +42,9 @@ def start_release_stream(
     checkpoint_path: str,
     min_shipment_no: int = params.MIN_SHIPMENT_NO,
     available_now: bool = True,
-    file_pattern: str | None = None,
 ) -> StreamingQuery:
     use_rocksdb_state(spark)
     reader = spark.readStream.schema(SHIPMENT_ORDERS)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     links = reader.parquet(source)
     writer = (
         release_times(links, work_orders, min_shipment_no)

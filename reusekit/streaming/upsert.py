@@ -3,7 +3,7 @@
 Each micro-batch writes the new values of the keys it changed into its own
 `batch_id=<n>` partition, overwriting that partition only, so a batch replayed
 after a failure rewrites the same files. Reading keeps the latest batch's row per
-key. `compact` folds the change sets into one snapshot partition when they pile up.
+key.
 """
 
 from __future__ import annotations

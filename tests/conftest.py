@@ -1,13 +1,8 @@
-import datetime as dt
-import decimal
-import math
 import os
 
 import pytest
 
 from reusekit.session import build_session, checkpoint_root
-from reusekit.sources.schemas import SCHEMAS
-from reusekit.sources.tables import Tables
 
 
 @pytest.fixture(scope="session")
@@ -22,37 +17,3 @@ def spark():
 def data_root():
     """Folder holding the sf0.001, sf0.01, sf0.1 and odd table folders."""
     return os.environ["TEST_DATA_DIR"]
-
-
-def D(value) -> decimal.Decimal:
-    return decimal.Decimal(str(value))
-
-
-def T(text: str) -> dt.datetime:
-    return dt.datetime.fromisoformat(text)
-
-
-def frame(spark, name, rows):
-    """A DataFrame of one input table from tuples in declared column order."""
-    return spark.createDataFrame(rows, SCHEMAS[name])
-
-
-def tables(spark, **rows) -> Tables:
-    """A table bundle built from small row lists; tables not given are empty."""
-    overrides = {name: frame(spark, name, rows.get(name, [])) for name in SCHEMAS}
-    return Tables(spark, "/nonexistent-table-folder", overrides)
-
-
-def norm(v):
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    return v
-
-
-def rows_of(rows):
-    """Rows as sorted, comparable tuples (decimals and floats rounded to 6 places)."""
-    return sorted((tuple(norm(v) for v in r) for r in rows), key=repr)

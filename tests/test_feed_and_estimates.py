@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import D, T, frame
+from planner_rows import D, T, frame
 from reusekit.operators import review_model, stats, stock
 from reusekit.operators.demand import component_lines
 from reusekit.sources.tables import Tables

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import D, T as ts
+from planner_rows import D, T as ts
 from reusekit.functions.geometry import orientation_free_distance
 from reusekit.functions.measures import parse_measure_rounded, parse_measure_strict
 from reusekit.functions.text import day_part, family_key, pad_left, pad_right

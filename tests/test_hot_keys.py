@@ -6,7 +6,7 @@ the table, the shape that must not end up sorted whole in one task.
 
 import collections
 
-from conftest import D, T, frame, rows_of, tables
+from planner_rows import D, T, frame, rows_of, tables
 from reusekit.operators import quality, stock, substitutes
 
 

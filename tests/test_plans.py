@@ -3,7 +3,8 @@
 import os
 import re
 
-from conftest import rows_of
+from planner_rows import rows_of
+from reusekit.operators import stock
 from reusekit.plans import catalog
 from reusekit.plans.reuse import ReuseAnalysis
 from reusekit.sources.schemas import SCHEMAS
@@ -17,7 +18,7 @@ def _plan(df) -> str:
 
 
 def test_flagship_plan_has_no_cross_join_and_no_python(spark, data_root):
-    plan = _plan(catalog.reuse_proposals(spark, os.path.join(data_root, "sf0.001")))
+    plan = _plan(ReuseAnalysis(Tables(spark, os.path.join(data_root, "sf0.001"))).reviewed)
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
     assert not any(node in plan for node in PYTHON_NODES)
@@ -40,7 +41,7 @@ def test_every_batch_analysis_avoids_cross_joins_and_python_rows(spark, data_roo
 
 
 def test_surplus_scan_reads_only_needed_columns_and_pushes_the_company_filter(spark, data_root):
-    df = catalog.stock_surplus(spark, os.path.join(data_root, "sf0.001"))
+    df = stock.stock_surplus(Tables(spark, os.path.join(data_root, "sf0.001")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     moves_scan = [line for line in plan.splitlines() if "stock_moves.parquet" in line]
     assert moves_scan

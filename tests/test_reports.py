@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from conftest import D
+from planner_rows import D
 from reusekit.operators import reports
 from reusekit.operators.substitutes import PROPOSAL_COLUMNS
 from reusekit.plans import outbox

@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from conftest import D, T, rows_of, tables
+from planner_rows import D, T, rows_of, tables
 from reusekit.operators import shipments
 from reusekit.plans import shipment_check
 from reusekit.sources.ledger import read_ledger

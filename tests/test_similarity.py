@@ -6,7 +6,7 @@ import math
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import D
+from planner_rows import D
 from reusekit.operators import similarity, substitutes
 
 DIMS = "item_code bigint, x decimal(38,6), y decimal(38,6), z decimal(38,6)"

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from conftest import D, T, rows_of, tables
+from planner_rows import D, T, rows_of, tables
 from reusekit.operators import stock, substitutes
 from reusekit.operators.demand import component_demand
 from reusekit.plans.reuse import ReuseAnalysis
