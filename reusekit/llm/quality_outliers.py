@@ -167,7 +167,9 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
             F.percentile_approx("distance", [0.5, COVERAGE], 1000).alias("limits")
         )
         if step == STEPS:
-            return _with_groups(estimates, limits.select("lang", "source", F.col("limits")[0].alias("spread")))
+            spread = limits.select("lang", "source", F.col("limits")[0].alias("spread"))
+            # Stored, so that Spark knows how small it is and need not move all texts of a source to one task.
+            return materialize(_with_groups(estimates, spread), "robust-estimates")
         near = _with_groups(measured, limits).where(F.col("distance") <= F.col("limits")[1])
         estimates = materialize(_estimates(near), "estimates")
         measured = _with_groups(judged, estimates).withColumn("distance", _distance())
