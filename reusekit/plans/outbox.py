@@ -9,6 +9,7 @@ in a side table next to the outbox.
 from __future__ import annotations
 
 import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from reusekit.operators.demand import reconcile_requirements
 from reusekit.plans.reuse import ReuseAnalysis
 from reusekit.session import checkpoint_root, materialize
 from reusekit.sources.drawings import drawing_index
+from reusekit.sources.ledger import path_exists
 from reusekit.sources.runs import write_run
 
 log = logging.getLogger(__name__)
@@ -30,11 +32,15 @@ def run_outbox(spark: SparkSession, a: ReuseAnalysis, path: str, run_id: str) ->
     checkpoint_root(spark)
     reviewed = a.reviewed.checkpoint(eager=True)
     manifest = reports.attachment_manifest(reviewed, drawing_index(a.t.drawings)).checkpoint(eager=True)
+    out = reports.report_outbox(reports.text_report(reviewed, a.as_of), manifest, run_id)
+    if not reviewed.take(1) and not path_exists(spark, os.path.join(path, f"run_id={run_id}")):
+        log.info("run %s: nothing proposed; no reports stored", run_id)
+        return out.limit(0)
     missing = manifest.where((F.col("role") == "requested") & ~F.col("found"))
     if missing_count := missing.count():
         log.warning("run %s: %d requested drawings are missing", run_id, missing_count)
     write_run(missing, path + "_missing_drawings", run_id)
-    partition = write_run(reports.report_outbox(reports.text_report(reviewed, a.as_of), manifest, run_id), path, run_id)
+    partition = write_run(out, path, run_id)
     return spark.read.parquet(partition).select(F.lit(run_id).alias("run_id"), *OUTBOX_COLUMNS[1:])
 
 
