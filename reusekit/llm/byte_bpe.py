@@ -32,7 +32,7 @@ _BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CUT = re.compile(rf"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+")
 _PIECE = regex.compile(SPLIT_PATTERN)
 # Remembered cuts per Python worker; when full, the memory starts afresh.
-MEMORY = 800_000
+MEMORY = 300_000
 
 
 def byte_characters() -> list[str]:
