@@ -25,7 +25,7 @@ from reusekit.llm.toxicity import trim
 from reusekit.llm.words import Block, blocks, hash_bytes, mix
 
 # Labelled texts used for each class.
-PER_CLASS = 3000
+PER_CLASS = 1500
 MIN_TEXTS = 3
 COST, PASSES = 1.0, 30
 THRESHOLD = 0.3
@@ -118,10 +118,10 @@ def _odds(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 def train(sample: Sequence[tuple[str, int]]) -> Model:
     """Fit to labelled texts; a fifth of them only serves to turn margins into probabilities."""
     labels = np.array([label for _, label in sample], np.int64)
-    block = next(blocks(pa.array([text for text, _ in sample], pa.string()), block_bytes=1 << 40), None)
-    if block is None or len(set(labels.tolist())) < 2:
+    if len(set(labels.tolist())) < 2:
         return Model(np.zeros(0, np.uint64), np.zeros(0), 1.0, float(labels.sum() * 2 - len(labels)) if len(labels) else 0.0)
-    found, text = features(block)
+    parts = [(block.first, *features(block)) for block in blocks(pa.array([text for text, _ in sample]))]
+    found, text = (np.concatenate(part) for part in zip(*((own, first + at) for first, own, at in parts), strict=True))
     hashes, column = np.unique(found, return_inverse=True)
     pairs = np.unique(text * len(hashes) + column)
     text, column = pairs // len(hashes), pairs % len(hashes)
