@@ -202,9 +202,9 @@ def joined_spans(spans: Column) -> Column:
 def secret_report(docs: DataFrame) -> DataFrame:
     """Per document the number of secrets of each basic kind, a digest of those, and all spans as text."""
     base = F.filter("secrets", lambda s: s["kind"].isin(*BASE_KINDS))
+    found = F.transform("secrets", lambda s: s["kind"])
     counts = [
-        F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-        for kind in BASE_KINDS
+        (F.size(found) - F.size(F.array_remove(found, kind))).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS
     ]
     return find_secrets(docs).select(
         "doc_id", *counts, F.sha2(joined_spans(base), 256).alias("base_sha256"), joined_spans(F.col("secrets")).alias("spans")

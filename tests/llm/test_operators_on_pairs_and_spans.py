@@ -1,5 +1,6 @@
 """Secrets, URL rules, tokens, benchmark passages and near duplicates against plain versions."""
 
+import hashlib
 import os
 import re
 import zlib
@@ -45,6 +46,12 @@ def test_secrets_match_a_plain_search(spark, odd_texts):
     clean = {row.doc_id: row for row in secret_scan.redact_secrets(docs_of(spark, texts)).collect()}
     assert clean[0].text == "é [secret]\" end" and clean[0].n_chars == len(clean[0].text)
     assert clean[6].text is None and clean[8].text == " \t\n"
+    report = {row.doc_id: row for row in secret_scan.secret_report(docs_of(spark, texts)).collect()}
+    for k, row in report.items():
+        base = [s for s in found[k] if s[0] in secret_scan.BASE_KINDS]
+        assert [row.n_assign, row.n_access, row.n_hex] == [sum(s[0] == kind for s in base) for kind in secret_scan.BASE_KINDS]
+        assert row.base_sha256 == hashlib.sha256(",".join(f"{a}:{b}:{c}" for a, b, c in base).encode()).hexdigest()
+        assert row.spans == ",".join(f"{a}:{b}:{c}" for a, b, c in found[k])
 
 
 def test_tokens_equal_the_rank_library_and_decode_to_the_text(spark, odd_texts):
