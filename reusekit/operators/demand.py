@@ -51,6 +51,19 @@ component_demand AS (
 COMPONENT_DEMAND_SQL = "WITH " + COMPONENT_DEMAND_CTE + "SELECT * FROM component_demand"
 
 
+def planned_quantities(t: Tables) -> DataFrame:
+    """Quantity that sold work orders will make, per request, manufactured item and variant."""
+    made = t.item_master.where((F.col("phantom") == 0) & (F.col("item_type") == "F")).select(
+        "planning_id", "item_code"
+    )
+    return (
+        t.work_orders.where(F.col("sales_order_id").isNotNull())
+        .join(made, "planning_id", "inner")
+        .groupBy(F.col("sales_order_id").alias("request_id"), "item_code", "variant_id")
+        .agg(F.sum("qty").alias("planned"))
+    )
+
+
 def reconcile_requirements(t: Tables) -> DataFrame:
     """Compare what each request needs with what its work orders will make.
 
@@ -63,15 +76,7 @@ def reconcile_requirements(t: Tables) -> DataFrame:
         .groupBy("request_id", "item_code", "variant_id")
         .agg(F.sum("qty").alias("required"))
     )
-    made = t.item_master.where((F.col("phantom") == 0) & (F.col("item_type") == "F")).select(
-        "planning_id", "item_code"
-    )
-    planned = (
-        t.work_orders.where(F.col("sales_order_id").isNotNull())
-        .join(made, "planning_id", "inner")
-        .groupBy(F.col("sales_order_id").alias("request_id"), "item_code", "variant_id")
-        .agg(F.sum("qty").alias("planned"))
-    )
+    planned = planned_quantities(t)
     r, p = required.alias("r"), planned.alias("p")
     joined = r.join(
         p,

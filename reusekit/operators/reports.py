@@ -23,6 +23,8 @@ INTRO_TEXT = "O pedido {request} pede peças que o estoque já pode cobrir com o
 SIMILAR_HEADING = "Peças de medidas quase iguais que podem substituir as pedidas:"
 CLOSING_TEXT = "Confira cada peça na prateleira antes de liberar a fabricação e responda quais servem."
 SUBJECT_TEXT = "Aproveitamento de estoque - pedido "
+SHIPMENT_SUBJECT_TEXT = "Saldo em estoque para o carregamento "
+SHIPMENT_INTRO_TEXT = "Peças deste carregamento que talvez já estejam prontas na prateleira:"
 
 
 def proposal_line() -> Column:
@@ -123,6 +125,31 @@ def report_outbox(reports: DataFrame, manifest: DataFrame, run_id: str) -> DataF
     )
 
 
+def shipment_match_reports(matches: DataFrame, drawings: DataFrame, run_id: str) -> DataFrame:
+    """One report per shipment with stock matches: a line for each match and the drawings to look at.
+
+    Lines are sorted by order, then by the spare row's variant (NULL first) and item row.
+    """
+    lines = matches.select(
+        "shipment_no", "order_no", "sub_variant_id", "sub_company_item_id", "item_code", "variant_id", "qty",
+        "sub_variant_desc", F.lit("variant").alias("kind"), F.col("item_code").alias("sub_item_code"),
+        F.col("net").alias("sub_net"),
+    ).withColumn("line", proposal_line())
+    entry = F.struct("order_no", "sub_variant_id", "sub_company_item_id", "line")
+    with_paths = lines.join(drawings.select("item_code", "path"), "item_code", "left")
+    grouped = with_paths.groupBy("shipment_no").agg(
+        F.array_sort(F.collect_list(entry)).alias("entries"),
+        F.array_sort(F.collect_set("path")).alias("attachments"),
+        F.count(F.lit(1)).alias("matches"),
+    )
+    return grouped.select(
+        F.lit(run_id).alias("run_id"), "shipment_no",
+        F.concat(F.lit(SHIPMENT_SUBJECT_TEXT), F.col("shipment_no").cast("string")).alias("subject"),
+        F.concat(F.lit(SHIPMENT_INTRO_TEXT + "\n"), _joined_lines(F.col("entries"))).alias("body"),
+        "attachments", "matches",
+    )
+
+
 def escape_html(c: Column) -> Column:
     out = F.coalesce(c.cast("string"), F.lit(""))
     for raw, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;")):

@@ -55,7 +55,7 @@ def two_level_totals(df: DataFrame, key: str, measures: dict[str, F.Column]) ->
     return two_level(df, key, {name: F.sum(expr) for name, expr in measures.items()})
 
 
-def _wildcard_join(rows: DataFrame, totals: DataFrame, key: str, measures: list[str], fill: bool = True) -> DataFrame:
+def pick_level(rows: DataFrame, totals: DataFrame, key: str, measures: list[str], fill: bool = True) -> DataFrame:
     """Attach measures to item rows under the variant wildcard rule.
 
     A NULL-variant item row takes its key's whole total, any other row its own
@@ -95,7 +95,7 @@ def plan_entry_totals(t: Tables, demand_types=params.DEMAND_TYPES, supply_types=
 def plan_totals(t: Tables, rows: DataFrame | None = None) -> DataFrame:
     """Planned demand (DC, DD) and open work-order supply (OFA, OFM) per item row."""
     rows = rows if rows is not None else item_variant_rows(t)
-    out = _wildcard_join(rows, plan_entry_totals(t), "planning_id", ["demand", "open_orders"])
+    out = pick_level(rows, plan_entry_totals(t), "planning_id", ["demand", "open_orders"])
     return out.select("company_item_id", "variant_id", "demand", "open_orders")
 
 
@@ -137,7 +137,7 @@ def stock_on_hand(
     on or before `as_of`. The balance may be negative.
     """
     rows = rows if rows is not None else item_variant_rows(t)
-    out = _wildcard_join(rows, move_totals(t, as_of, company_id), "item_id", ["on_hand"])
+    out = pick_level(rows, move_totals(t, as_of, company_id), "item_id", ["on_hand"])
     return out.select("company_item_id", "variant_id", "on_hand")
 
 
@@ -167,9 +167,9 @@ def stock_position(
     default it is netted from the movement feed.
     """
     rows = item_variant_rows(t)
-    with_plan = _wildcard_join(rows, plan_entry_totals(t), "planning_id", ["demand", "open_orders"])
+    with_plan = pick_level(rows, plan_entry_totals(t), "planning_id", ["demand", "open_orders"])
     if on_hand is None:
-        position = _wildcard_join(with_plan, move_totals(t, as_of, company_id), "item_id", ["on_hand"])
+        position = pick_level(with_plan, move_totals(t, as_of, company_id), "item_id", ["on_hand"])
     else:
         position = with_plan.join(on_hand, ["company_item_id", "variant_id"], "left").withColumn(
             "on_hand", F.coalesce(F.col("on_hand"), zero()).cast(SUM_TYPE)
@@ -297,7 +297,7 @@ def surplus_age(
         },
     )
     rows = item_variant_rows(t).select("company_item_id", "item_id", "variant_id")
-    ages = _wildcard_join(rows, last, "item_id", ["last_move_at", "last_receipt_at"], fill=False).select(
+    ages = pick_level(rows, last, "item_id", ["last_move_at", "last_receipt_at"], fill=False).select(
         F.col("company_item_id").alias("_c"), F.col("variant_id").alias("_v"), "last_move_at", "last_receipt_at"
     )
     s = stock_surplus(t, as_of, company_id)

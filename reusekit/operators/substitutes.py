@@ -129,8 +129,8 @@ def winning_decisions(decisions: DataFrame) -> DataFrame:
     )
 
 
-def apply_review(proposals: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Drop proposals whose substitute a reviewer rejected; keep accepted and unreviewed ones."""
+def without_rejected(proposals: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Rows whose substitute no reviewer rejected for their request."""
     rejected = winning_decisions(decisions).where(F.col("verdict") == "reject").select(
         F.col("request_id").alias("_r"), F.col("item_code").alias("_c"), F.col("variant_id").alias("_v")
     )
@@ -139,7 +139,12 @@ def apply_review(proposals: DataFrame, decisions: DataFrame) -> DataFrame:
         & (proposals["sub_item_code"] == rejected["_c"])
         & proposals["sub_variant_id"].eqNullSafe(rejected["_v"])
     )
-    return proposals.join(rejected, cond, "left_anti").select(*PROPOSAL_COLUMNS)
+    return proposals.join(rejected, cond, "left_anti")
+
+
+def apply_review(proposals: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Drop proposals whose substitute a reviewer rejected; keep accepted and unreviewed ones."""
+    return without_rejected(proposals, decisions).select(*PROPOSAL_COLUMNS)
 
 
 def proposal_summary(demand: DataFrame, reviewed: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ import datetime as dt
 
 # Point in time at which stock on hand is netted.
 AS_OF = dt.datetime(2026, 1, 1, 0, 0, 0)
+# Earlier point in time that surplus is compared with.
+COMPARED_WITH = dt.datetime(2025, 12, 1, 0, 0, 0)
 # Stock is netted for one company.
 COMPANY_ID = 1
 # Shipments at or below this number are history and never re-checked.

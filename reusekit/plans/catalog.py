@@ -1,13 +1,14 @@
 """Named analyses over a folder of input tables.
 
 Each function takes a SparkSession and the folder holding `<table>.parquet` files
-and returns a lazy DataFrame with the standard parameters. They are the entry
+and returns a DataFrame with the standard parameters. They are the entry
 points a scheduler or notebook calls; the operators they compose live in
 `reusekit.operators`.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reusekit import params
 from reusekit.functions import text
-from reusekit.operators import dimensions, groups, items, moves, quality, reports, review_model, shipments, stats, stock, toolpath
+from reusekit.operators import dimensions, groups, items, moves, offers, quality, reports, review_model, shipments, shortages, stats, stock, toolpath
 from reusekit.operators import demand as demand_ops
 from reusekit.operators import similarity as sim
 from reusekit.plans import outbox, shipment_check
@@ -24,7 +25,7 @@ from reusekit.session import materialize, work_dir
 from reusekit.sources import drawings
 from reusekit.sources.runs import write_run
 from reusekit.sources.tables import Tables
-from reusekit.streaming import balances, releases
+from reusekit.streaming import balances, rechecks, releases
 
 
 def _analysis(spark: SparkSession, tables_dir: str) -> ReuseAnalysis:
@@ -89,6 +90,22 @@ def surplus_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock.surplus_age(Tables(spark, tables_dir))
 
 
+def stock_shortages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positions that run short, with the requests at risk and the item's spare stock."""
+    a = _analysis(spark, tables_dir)
+    return shortages.stock_shortages(materialize(stock.nonzero_positions(a.position), "position"), a.demand, a.t.requests)
+
+
+def surplus_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became spare, grew, shrank or vanished in the last month; both snapshots are stored by date."""
+    t = Tables(spark, tables_dir)
+    path = os.path.join(work_dir(spark, "snapshots"), "surplus")
+    dates = (params.COMPARED_WITH, params.AS_OF)
+    for as_of in dates:
+        stock.write_surplus_snapshot(stock.stock_surplus(t, as_of), path, as_of)
+    return shortages.surplus_changes(spark.read.parquet(path), *[as_of.date() for as_of in dates])
+
+
 # Demand and tier 1
 
 
@@ -192,6 +209,44 @@ def proposal_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _analysis(spark, tables_dir).summary
 
 
+# What becomes of offers
+
+
+def _allocated(a: ReuseAnalysis) -> DataFrame:
+    return offers.allocate_surplus(a.reviewed, a.t.requests)
+
+
+def over_offered_surplus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Surplus promised to more requests than it can serve, shared out oldest request first."""
+    return offers.over_offered_surplus(materialize(_allocated(_analysis(spark, tables_dir)), "allocated"))
+
+
+def avoidable_manufacturing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much planned manufacturing spare stock can replace, with no stock promised twice."""
+    a = _analysis(spark, tables_dir)
+    return offers.avoidable_manufacturing(demand_ops.planned_quantities(a.t), _allocated(a))
+
+
+def reuse_rate_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of demand rows with a proposal that survived review, per week of request."""
+    a = _analysis(spark, tables_dir)
+    return offers.reuse_rate_by_week(a.demand, a.t.proposal_history, a.t.requests, a.decisions)
+
+
+def rejected_substitute_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Substitutions that reviewers keep rejecting, stored as a table of exclusions."""
+    t = Tables(spark, tables_dir)
+    return materialize(offers.rejected_substitute_pairs(t.proposal_history, t.review_decisions), "excluded-pairs")
+
+
+def unseen_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proposals that no earlier run has made; all proposals of this run are stored under its date."""
+    a = _analysis(spark, tables_dir)
+    path = os.path.join(work_dir(spark, "proposals"), "proposals")
+    run = spark.read.parquet(write_run(a.reviewed, path, run_id=a.as_of.date().isoformat()))
+    return offers.unseen_proposals(run, a.t.proposal_history, a.as_of)
+
+
 # Shipments
 
 
@@ -297,6 +352,13 @@ def report_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outbox.run_outbox(spark, _analysis(spark, tables_dir), os.path.join(work, "outbox"), run_id="daily")
 
 
+def shipment_match_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports on pending shipments whose parts may lie in stock, stored in a working outbox table."""
+    path = os.path.join(work_dir(spark, "outbox"), "shipments")
+    index = drawings.drawing_index(_tables(spark, tables_dir).drawings)
+    return outbox.run_shipment_outbox(spark, shipment_stock_matches(spark, tables_dir), index, path, run_id="daily")
+
+
 def html_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = _analysis(spark, tables_dir)
     return outbox.html_reports(a)
@@ -368,6 +430,19 @@ def shipment_release_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return releases.read_releases(spark, table)
 
 
+def shipment_recheck_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run links and work orders as two streams and read the shipments found released."""
+    t = _tables(spark, tables_dir)
+    work = work_dir(spark, "recheck-stream")
+    table = os.path.join(work, "releases")
+    q = rechecks.start_recheck_stream(
+        spark, t.stream_path("shipment_orders"), t.stream_path("work_orders"), table_path=table,
+        checkpoint_path=os.path.join(work, "checkpoint"),
+    )
+    q.awaitTermination()
+    return rechecks.read_rechecked(spark, table)
+
+
 # Catalogue geometry, CNC programs and the review model
 
 

@@ -44,6 +44,20 @@ def run_outbox(spark: SparkSession, a: ReuseAnalysis, path: str, run_id: str) ->
     return spark.read.parquet(partition).select(F.lit(run_id).alias("run_id"), *OUTBOX_COLUMNS[1:])
 
 
+def run_shipment_outbox(
+    spark: SparkSession, matches: DataFrame, drawings: DataFrame, path: str, run_id: str
+) -> DataFrame:
+    """Store this run's reports on shipments with stock matches, in place of those of an earlier try."""
+    matches = materialize(matches, "matches")
+    missing = matches.select("item_code").distinct().join(drawings, "item_code", "left_anti")
+    if missing_count := missing.count():
+        log.warning("run %s: %d matched items have no drawing", run_id, missing_count)
+    write_run(missing, path + "_missing_drawings", run_id)
+    reports_now = reports.shipment_match_reports(matches, drawings, run_id)
+    stored = spark.read.schema(reports_now.drop("run_id").schema).parquet(write_run(reports_now, path, run_id))
+    return stored.select(F.lit(run_id).alias("run_id"), *stored.columns)
+
+
 def html_reports(a: ReuseAnalysis) -> DataFrame:
     """HTML reports per request: requirement gaps, both proposal tiers and the colours to ship."""
     t = a.t

@@ -118,6 +118,25 @@ NC_PROGRAMS = _struct(
     ("program_text", TEXT),
 )
 
+REQUESTS = _struct(
+    ("request_id", ID),
+    ("customer_id", ID),
+    ("requested_at", TS),
+)
+
+PROPOSAL_HISTORY = _struct(
+    ("proposal_id", ID),
+    ("run_at", TS),
+    ("request_id", ID),
+    ("item_code", ID),
+    ("variant_id", ID),
+    ("qty", ID),
+    ("kind", TEXT),
+    ("sub_item_code", ID),
+    ("sub_variant_id", ID),
+    ("sub_net", QTY),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "item_master": ITEM_MASTER,
     "item_variants": ITEM_VARIANTS,
@@ -131,4 +150,6 @@ SCHEMAS: dict[str, T.StructType] = {
     "review_decisions": REVIEW_DECISIONS,
     "drawings": DRAWINGS,
     "nc_programs": NC_PROGRAMS,
+    "requests": REQUESTS,
+    "proposal_history": PROPOSAL_HISTORY,
 }

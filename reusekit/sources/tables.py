@@ -151,3 +151,11 @@ class Tables:
     @property
     def nc_programs(self) -> DataFrame:
         return self.table("nc_programs")
+
+    @property
+    def requests(self) -> DataFrame:
+        return self.table("requests")
+
+    @property
+    def proposal_history(self) -> DataFrame:
+        return self.table("proposal_history")
