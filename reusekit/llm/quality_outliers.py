@@ -6,6 +6,8 @@ by a minimum covariance determinant estimate: for each language and source, cent
 and covariance are those of the most concentrated part of its texts, found by
 repeatedly keeping the closest COVERAGE of them, so junk cannot hide by moving the
 average. A text is rejected if its Mahalanobis distance from that centre is too large.
+Where a language and source have too few texts to tell what is normal, theirs are held
+against all texts of the language, and where those are also few, against all texts.
 
 Everything is DataFrame functions. The counts of a text are made in its own row;
 after that only numbers are grouped, with sums and sketches that combine before the
@@ -29,7 +31,7 @@ WINDOW = 3
 
 COVERAGE = 0.75
 STEPS = 4
-# Groups of fewer texts are too small to tell what is normal; their texts are kept.
+# Groups of fewer texts are too small to tell what is normal; a wider group is used for theirs.
 MIN_GROUP = 25
 # Squared distance beyond which a text is rejected, in units of the group's own spread.
 MAX_DISTANCE = 60.0
@@ -111,11 +113,24 @@ def statistics(counts: DataFrame) -> DataFrame:
     )
 
 
-def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Rows with the columns of their language and source; null is a group like any other."""
-    own = groups.withColumnsRenamed({"lang": "_lang", "source": "_source"})
-    same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    return rows.join(own, same, "left").drop("_lang", "_source")
+def _groups() -> list[Column]:
+    """The groups of a text, narrowest first: its language and source, its language, all texts.
+
+    Null is a language or source like any other.
+    """
+    return [
+        F.struct(
+            F.lit(level).alias("level"),
+            F.when(F.lit(level < 2), F.col("lang")).alias("lang"),
+            F.when(F.lit(level < 1), F.col("source")).alias("source"),
+        )
+        for level in range(3)
+    ]
+
+
+def _comparable(group: Column) -> Column:
+    """Word length within a language; it says nothing across languages, so there it is the same for all."""
+    return F.when(group["level"] < 2, F.col("word_length")).otherwise(F.lit(0.0))
 
 
 def _distance() -> Column:
@@ -130,10 +145,10 @@ def _distance() -> Column:
 
 
 def _estimates(rows: DataFrame) -> DataFrame:
-    """Centre and Cholesky factor of the covariance of each language and source."""
+    """Centre and Cholesky factor of the covariance of each group."""
     names = list(STATISTICS)
     pairs = list(combinations_with_replacement(range(len(names)), 2))
-    found = rows.groupBy("lang", "source").agg(
+    found = rows.groupBy("group").agg(
         *(F.avg(name).alias(f"mean_{i}") for i, name in enumerate(names)),
         *(F.covar_pop(names[i], names[j]).alias(f"cov_{j}_{i}") for i, j in pairs),
     )
@@ -148,43 +163,58 @@ def _estimates(rows: DataFrame) -> DataFrame:
 
 
 def robust_estimates(rows: DataFrame) -> DataFrame:
-    """Per language and source, centre and covariance of the most concentrated COVERAGE of its texts.
+    """Per group of MIN_GROUP texts or more, centre and covariance of the most concentrated COVERAGE of them.
 
     The search starts from the texts nearest to the median of every statistic.
     `spread` is the distance that covers half of the texts, against which others are held.
     """
-    judged = rows.where(~F.col("base_failed")).select("lang", "source", *STATISTICS)
-    medians = judged.groupBy("lang", "source").agg(
+    judged = (
+        rows.where(~F.col("base_failed"))
+        .select(F.explode(F.array(*_groups())).alias("group"), *STATISTICS)
+        .withColumn("word_length", _comparable(F.col("group")))
+    )
+    medians = judged.groupBy("group").agg(
         F.count(F.lit(1)).alias("size"),
         *(F.percentile_approx(name, 0.5, 1000).alias(f"median_{name}") for name in STATISTICS),
     )
     medians = materialize(medians.where(F.col("size") >= MIN_GROUP), "medians")
     offsets = [F.abs(F.col(name) - F.col(f"median_{name}")) / least for name, least in STATISTICS.items()]
-    measured = _with_groups(judged, medians.drop("size")).withColumn("distance", F.greatest(*offsets))
+    measured = judged.join(medians.drop("size"), "group").withColumn("distance", F.greatest(*offsets))
     for step in range(STEPS + 1):
-        measured = measured.where(F.col("distance").isNotNull()).select("lang", "source", *STATISTICS, "distance")
-        limits = measured.groupBy("lang", "source").agg(
-            F.percentile_approx("distance", [0.5, COVERAGE], 1000).alias("limits")
-        )
+        measured = measured.select("group", *STATISTICS, "distance")
+        limits = measured.groupBy("group").agg(F.percentile_approx("distance", [0.5, COVERAGE], 1000).alias("limits"))
         if step == STEPS:
-            spread = limits.select("lang", "source", F.col("limits")[0].alias("spread"))
+            spread = limits.select("group", F.col("limits")[0].alias("spread"))
             # Stored, so that Spark knows how small it is and need not move all texts of a source to one task.
-            return materialize(_with_groups(estimates, spread), "robust-estimates")
-        near = _with_groups(measured, limits).where(F.col("distance") <= F.col("limits")[1])
+            return materialize(estimates.join(spread, "group"), "robust-estimates")
+        near = measured.join(limits, "group").where(F.col("distance") <= F.col("limits")[1])
         estimates = materialize(_estimates(near), "estimates")
-        measured = _with_groups(judged, estimates).withColumn("distance", _distance())
+        measured = judged.join(estimates, "group").withColumn("distance", _distance())
+
+
+def _with_own_group(rows: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Rows with `group`, the narrowest of their groups that has an estimate, or else that of all texts."""
+    *narrow, everything = _groups()
+    own = []
+    for level, group in enumerate(narrow):
+        known = estimates.where(F.col("group.level") == level).select(F.col("group").alias(f"group_{level}"))
+        rows = rows.join(known, group == F.col(f"group_{level}"), "left")
+        own.append(f"group_{level}")
+    return rows.withColumn("group", F.coalesce(*own, everything)).drop(*own)
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
     """Counts and verdict per document: it is kept unless it fails by its counts or is an outlier.
 
-    A text in a group with fewer than MIN_GROUP others that pass the counts is not
-    held against its group. `distance` is null where it was not measured.
+    `distance` is null where it was not measured: for texts that fail by their counts,
+    and if fewer than MIN_GROUP texts in all pass them, as then nothing is normal.
     """
     rows = materialize(statistics(text_counts(docs)), "text-statistics")
+    estimates = robust_estimates(rows)
     # Half of the texts of a normal group lie within 3.36, the median for four statistics.
     spread = F.greatest(F.col("spread") / 3.36, F.lit(1.0))
-    judged = _with_groups(rows, robust_estimates(rows)).withColumn("distance", _distance() / spread)
+    grouped = _with_own_group(rows, estimates).withColumn("word_length", _comparable(F.col("group")))
+    judged = grouped.join(estimates, "group", "left").withColumn("distance", _distance() / spread)
     return judged.select(
         "doc_id",
         "n_words",

@@ -108,6 +108,19 @@ def test_text_counts_and_outliers(spark, corpus):
     assert quality_outliers.quality_verdicts(docs.limit(0)).count() == 0
 
 
+def test_texts_of_small_groups_are_judged_too(spark):
+    # Made-up texts: every tenth is spoiled with symbols.
+    rng = np.random.default_rng(4)
+    rows = []
+    for k in range(220):
+        rare = k >= 200
+        words = [("longsyllables" if rare else "w") + str(x) for x in rng.integers(0, 5000, 120)]
+        rows.append((k, ("$$$ " if k % 10 == 0 else " ").join(words), "fi" if rare else "en", f"site{k // 10}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {row.doc_id: row.kept for row in quality_outliers.quality_verdicts(docs).collect()}
+    assert kept == {k: k % 10 > 0 for k in range(220)}
+
+
 def test_archives_return_every_page(spark):
     long = "<p>é</p>" * 300
     pages = [(1, "http://a b\n", long), (2, None, long), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", "WARC/1.1\r\n\r\n" * 200)]
