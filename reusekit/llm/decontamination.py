@@ -1,12 +1,10 @@
 """Find benchmark items in documents: SimHash over item-sized windows, then exact shingle similarity.
 
-For each item length, a window of as many words, or one more or less, slides over
-every text, word by word. The fingerprint of each window is compared with the items
-of that length through four tables, one for each 16 bits of a fingerprint: if two fingerprints
-differ in at most RADIUS bits, then in some 16 of them they differ in at most a
-quarter of that, so looking those up finds every such pair. A pair found is then
-measured exactly: the weighted Jaccard similarity of its five-word shingles, each
-weighted by how often it occurs.
+For each item length, a window of as many words slides over every text, word by word.
+Where enough of its shingles occur anywhere in the benchmark to be as similar as
+wanted, its fingerprint is compared with those of the items of that length. A pair
+within RADIUS bits is then measured exactly: the weighted Jaccard similarity of its
+five-word shingles, each weighted by how often it occurs.
 
 A-Z count as a-z. An item of under five words is one shingle and is found only
 word for word; an item without words is never found. A text shorter than an item
@@ -31,10 +29,12 @@ from reusekit.llm.words import Block, blocks, mix
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-RADIUS = 15
+# Similar pairs are hardly ever further apart; unrelated ones are about 32 bits apart.
+RADIUS = 23
 # Benchmark text that is sent to the tasks at once; a larger benchmark is searched for in parts.
 PART_BYTES = 4 << 20
 _CHUNK = 4096
+_GROUP_ITEMS = 256
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
@@ -76,48 +76,50 @@ def fingerprint(counts: np.ndarray, size: np.ndarray | int) -> np.ndarray:
     return out
 
 
+def _least_shared(count: np.ndarray | int, wanted: int) -> np.ndarray:
+    """Shingles that a window of `count` must share with an item of `wanted` to be similar."""
+    return np.ceil(MIN_SIMILARITY / (1 + MIN_SIMILARITY) * (count + wanted) - 1e-9)
+
+
 class _Group:
-    """Up to 16 items of nearly one length, and for each 16 bits of a fingerprint which of them are near."""
+    """Items of one length and their fingerprints."""
 
     def __init__(self, items: list[tuple[int, np.ndarray]], n_words: int):
         self.size = min(SHINGLE_WORDS, n_words)
         self.n_shingles = n_words - self.size + 1
-        own = [shingles(words, self.size) for _, words in items]
-        self.items = [(row, len(s), Counter(s.tolist())) for (row, _), s in zip(items, own, strict=True)]
-        self.longest, self.shortest = max(map(len, own)), min(map(len, own))
-        sums = [bit_sums(s, self.longest) for s in own]
-        self.prints = np.array([fingerprint(c[:, -1:] - c[:, :1], len(s))[0] for c, s in zip(sums, own)], np.uint64)
-        near = np.bitwise_count(np.arange(1 << 16, dtype=np.uint16)) <= RADIUS // 4
-        self.tables = np.zeros((4, 1 << 16), np.uint16)
-        for k, value in enumerate(self.prints):
-            for block, part in enumerate(np.array([value]).view("<u2")):
-                self.tables[block] |= near[np.arange(1 << 16) ^ int(part)].astype(np.uint16) << np.uint16(k)
+        self.hashes = [shingles(words, self.size) for _, words in items]
+        self.items = [(row, Counter(own.tolist())) for (row, _), own in zip(items, self.hashes, strict=True)]
+        sums = [bit_sums(own, self.n_shingles) for own in self.hashes]
+        self.prints = np.array([fingerprint(c[:, -1:] - c[:, :1], self.n_shingles)[0] for c in sums], np.uint64)
 
     def pairs(self, prints: np.ndarray) -> Iterator[tuple[int, int]]:
         """Positions in `prints` and the items they are near to."""
-        parts = prints.view("<u2").reshape(-1, 4).T.astype(np.intp)
-        hits = self.tables[0].take(parts[0])
-        for block in (1, 2, 3):
-            hits |= self.tables[block].take(parts[block])
-        at = hits.nonzero()[0]
-        near, item = (np.bitwise_count(prints[at, None] ^ self.prints) <= RADIUS).nonzero()
-        return zip(at[near].tolist(), item.tolist(), strict=True)
+        near, item = (np.bitwise_count(prints[:, None] ^ self.prints) <= RADIUS).nonzero()
+        return zip(near.tolist(), item.tolist(), strict=True)
 
 
 class ItemIndex:
     def __init__(self, texts: Sequence[str | None]):
-        by_window: dict[int, list[tuple[int, np.ndarray]]] = defaultdict(list)
+        by_length: dict[int, list[tuple[int, np.ndarray]]] = defaultdict(list)
         row = 0
         for block in blocks(pa.array(texts, pa.large_string()), lower=True):
             hashes = block.hashes()
             for a, b in zip(block.word_offsets, block.word_offsets[1:]):
                 n = int(b - a)
-                # Lengths 14 to 16 share windows of 15 words, and so on; short items have their own.
-                by_window[n if n < 2 * SHINGLE_WORDS else (n + 1) // 3 * 3].append((row, hashes[a:b]))
+                by_length[n].append((row, hashes[a:b]))
                 row += 1
         self.groups = [
-            _Group(items[k : k + 16], n) for n, items in sorted(by_window.items()) if n for k in range(0, len(items), 16)
+            _Group(items[k : k + _GROUP_ITEMS], n)
+            for n, items in sorted(by_length.items())
+            if n
+            for k in range(0, len(items), _GROUP_ITEMS)
         ]
+        # By the low bits of a shingle's hash, whether an item may have it.
+        self.known: dict[int, np.ndarray] = {}
+        for size in {group.size for group in self.groups}:
+            own = np.concatenate([part for group in self.groups if group.size == size for part in group.hashes])
+            self.known[size] = np.zeros(1 << max(16, (16 * len(own)).bit_length()), bool)
+            self.known[size][own & np.uint64(len(self.known[size]) - 1)] = True
 
     def search(self, block: Block) -> dict[tuple[int, int], tuple[float, int, int]]:
         """Best window for each text and item found: similarity, negated first word, words."""
@@ -139,33 +141,35 @@ class ItemIndex:
 
         for size in sorted({group.size for group in self.groups}):
             groups = [group for group in self.groups if group.size == size]
-            # One more at the end, for windows that are a word longer than their item.
-            hashes = np.append(shingles(words, size), np.uint64(0))
-            sums = bit_sums(hashes, max(max(group.longest, group.n_shingles) for group in groups))
+            hashes = shingles(words, size)
+            sums = bit_sums(hashes, max(group.n_shingles for group in groups))
+            known = self.known[size]
+            shared = np.append(0, np.cumsum(known[hashes & np.uint64(len(known) - 1)]))
             for start in range(0, len(hashes), _CHUNK):
-                window, prints = 0, None
+                window = 0
                 for group in groups:
                     n = group.n_shingles
                     stop = min(start + _CHUNK, len(hashes) - n + 1)
                     if stop <= start:
                         break
                     if n != window:
-                        window, prints = n, fingerprint(sums[:, start + n : stop + n] - sums[:, start:stop], n)
+                        enough = shared[start + n : stop + n] - shared[start:stop] >= _least_shared(n, n)
+                        at = start + np.flatnonzero(enough)
+                        at = at[left[at] >= n + size - 1]
+                        window, prints = n, fingerprint(sums[:, at + n] - sums[:, at], n)
                     for x, k in group.pairs(prints):
-                        row, count, wanted = group.items[k]
-                        if start + x < len(left) and left[start + x] >= count + size - 1:
-                            measure(hashes, size, start + x, count, row, wanted)
+                        measure(hashes, size, int(at[x]), n, *group.items[k])
             # A text that is shorter than an item is one window.
             for group in groups:
-                least = int(np.ceil(MIN_SIMILARITY * group.shortest)) + size - 1
-                short = order[np.searchsorted(lengths, least) : np.searchsorted(lengths, group.longest + size - 1)]
-                if len(short):
-                    first, counts = block.word_offsets[short], block.n_words[short] - size + 1
-                    prints = fingerprint(sums[:, first + counts] - sums[:, first], counts)
-                    for x, k in group.pairs(prints):
-                        row, count, wanted = group.items[k]
-                        if counts[x] < count:
-                            measure(hashes, size, int(first[x]), int(counts[x]), row, wanted)
+                n = group.n_shingles
+                least = int(np.ceil(MIN_SIMILARITY * n - 1e-9)) + size - 1
+                short = order[np.searchsorted(lengths, least) : np.searchsorted(lengths, n + size - 1)]
+                first, counts = block.word_offsets[short], block.n_words[short] - size + 1
+                enough = shared[first + counts] - shared[first] >= _least_shared(counts, n)
+                first, counts = first[enough], counts[enough]
+                prints = fingerprint(sums[:, first + counts] - sums[:, first], counts)
+                for x, k in group.pairs(prints):
+                    measure(hashes, size, int(first[x]), int(counts[x]), *group.items[k])
         return found
 
 

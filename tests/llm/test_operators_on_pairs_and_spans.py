@@ -7,12 +7,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
 
 from reusekit.llm import byte_bpe, decontamination, queries, secret_scan, simhash_dedup, url_filter
-from reusekit.llm.words import hash_bytes
+from reusekit.llm.words import blocks, hash_bytes
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score double"
 
@@ -109,6 +110,24 @@ def test_benchmark_items_are_found_wherever_they_stand(spark, odd_texts):
     assert decontamination.find_items(docs, bench.limit(0)).count() == 0
 
 
+def test_no_similar_passage_is_missed_at_any_length():
+    rng = np.random.default_rng(5)
+    lengths = [n for n in (10, 11, 12, 14, 20, 50) for _ in range(200)]
+    items = [[f"w{k}" for k in rng.integers(0, 50_000, n)] for n in lengths]
+    index = decontamination.ItemIndex([" ".join(item) for item in items])
+    changed = {14: 0, 20: 0, 50: 4}  # one word, with which a similarity over 0.8 is left
+    for edited in (False, True):
+        chosen = [k for k, n in enumerate(lengths) if not edited or n in changed]
+        texts = []
+        for k in chosen:
+            passage = list(items[k])
+            if edited:
+                passage[changed[lengths[k]]] = "changed"
+            texts.append(" ".join(["before", *passage, "after"]))
+        found = {(b.first + at, row) for b in blocks(pa.array(texts, pa.large_string()), lower=True) for at, row in index.search(b)}
+        assert found == set(enumerate(chosen))
+
+
 def _plain_fingerprint(text):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     runs = [b" ".join(words[k : k + 3]) for k in range(max(len(words) - 2, 1))] if words else []
