@@ -231,8 +231,14 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One document of each group, that with the smallest doc_id; columns stay as they are."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    """One row of each group, one with the smallest doc_id that is not null, if any; columns stay as they are.
+
+    Ids may be null or repeated, so rows are told apart by a number of their own.
+    """
+    # Stored, as the numbers could differ if they were made again.
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("doc_id")
+    groups = near_duplicate_groups(rows.select(key, "text"), shingle_words, max_distance)
     # Stored first, so that Spark knows its size and need not shuffle the texts if it is small.
-    others = materialize(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "near-duplicates")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id._row")
+    return rows.join(materialize(others, "near-duplicates"), "_row", "left_anti").select(docs.columns)

@@ -149,6 +149,15 @@ def test_fingerprints_and_groups_equal_a_plain_version(spark, odd_texts):
     assert len(set(label)) < len(texts) - 5
 
 
+def test_one_row_of_each_group_stays_with_null_and_repeated_ids(spark):
+    rows = [(None, "a"), (None, "a"), (1, "b"), (1, "b"), (5, "b"), (None, "b"), (7, "c"), (7, "d"), (3, "d")]
+    docs = spark.createDataFrame([(k, " ".join(f"{text}{n}" for n in range(40))) for k, text in rows], "doc_id long, text string")
+    kept = simhash_dedup.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert {(row.text[0], row.doc_id) for row in kept.collect()} == {("a", None), ("b", 1), ("c", 7), ("d", 3)}
+    assert kept.count() == 4
+
+
 def test_a_huge_group_is_searched_in_parts_without_losing_links(spark, monkeypatch):
     monkeypatch.setattr(simhash_dedup, "GROUP_PART", 8)
     chain = [0]
