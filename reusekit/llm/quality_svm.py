@@ -29,7 +29,6 @@ PER_CLASS = 1500
 MIN_TEXTS = 3
 COST, PASSES = 1.0, 30
 THRESHOLD = 0.3
-_TABLE = 1 << 20
 _REPEAT, _CAPITALS = (np.uint64(hash_bytes(mark)) for mark in (b" repeat", b" capitals"))
 
 
@@ -55,25 +54,21 @@ def features(block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Model:
-    """Weights by n-gram hash, in a table that a hash's low bits index."""
+    """Weights by n-gram hash; the hashes are sorted."""
 
     hashes: np.ndarray
     weights: np.ndarray
     scale: float  # of the margin, and what is added to it, to give log odds
     shift: float
 
-    def __post_init__(self) -> None:
-        slots = (self.hashes & np.uint64(_TABLE - 1)).astype(np.int64)
-        order = np.argsort(np.abs(self.weights))  # of two in one slot the heavier one stays
-        self.table, self.values = np.zeros(_TABLE, np.uint64), np.zeros(_TABLE)
-        self.table[slots[order]], self.values[slots[order]] = self.hashes[order], self.weights[order]
-
     def margins(self, block: Block) -> np.ndarray:
+        if not len(self.hashes):
+            return np.zeros(block.texts)
         found, text = features(block)
-        slots = (found & np.uint64(_TABLE - 1)).astype(np.int64)
-        hit = np.flatnonzero((self.table[slots] == found) & (self.values[slots] != 0))
-        once = np.unique(text[hit] * _TABLE + slots[hit])
-        return np.bincount(once // _TABLE, self.values[once % _TABLE], block.texts)
+        place = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
+        hit = self.hashes[place] == found
+        once = np.unique(text[hit] * len(self.hashes) + place[hit])
+        return np.bincount(once // len(self.hashes), self.weights[once % len(self.hashes)], block.texts)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Probability of being good, for each text."""

@@ -45,6 +45,14 @@ def test_models_are_right_on_held_out_documents(corpus, model, label):
     assert model.score_documents(docs.limit(0), labels).count() == 0
 
 
+def test_every_learned_weight_counts_in_the_quality_score():
+    block = next(quality_svm.blocks(quality_svm.pa.array(["word"])))
+    own = quality_svm.features(block)[0][0]
+    hashes = np.sort(np.array([own, own ^ np.uint64(1 << 40)], np.uint64))  # alike but for one high bit
+    model = quality_svm.Model(hashes, np.where(hashes == own, 1.0, 5.0), 1.0, 0.0)
+    assert model.scores(quality_svm.pa.array(["word"]))[0] == pytest.approx(1 / (1 + math.exp(-1)))
+
+
 def test_gradients_of_the_network_match_differences(corpus):
     docs, _ = corpus
     sample = [(row.text, row.doc_id % 2) for row in docs.limit(12).collect()]
