@@ -25,7 +25,7 @@ from reusekit.llm.toxicity import trim
 from reusekit.llm.words import Block, blocks, hash_bytes, mix
 
 # Labelled texts used for each class.
-PER_CLASS = 1500
+PER_CLASS = 3000
 MIN_TEXTS = 3
 COST, PASSES = 1.0, 30
 THRESHOLD = 0.3
@@ -52,6 +52,14 @@ def features(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([tokens, pairs[inside]]), np.concatenate([at, at[1:][inside]])
 
 
+def _once(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and text of every n-gram, once for each text and in the order of texts, then hashes."""
+    found, text = features(block)
+    hashes, column = np.unique(found, return_inverse=True)
+    pairs = np.unique(text * len(hashes) + column)
+    return hashes[pairs % len(hashes)], (block.first + pairs // len(hashes)).astype(np.int32)
+
+
 @dataclass
 class Model:
     """Weights by n-gram hash; the hashes are sorted."""
@@ -115,11 +123,11 @@ def train(sample: Sequence[tuple[str, int]]) -> Model:
     labels = np.array([label for _, label in sample], np.int64)
     if len(set(labels.tolist())) < 2:
         return Model(np.zeros(0, np.uint64), np.zeros(0), 1.0, float(labels.sum() * 2 - len(labels)) if len(labels) else 0.0)
-    parts = [(block.first, *features(block)) for block in blocks(pa.array([text for text, _ in sample]))]
-    found, text = (np.concatenate(part) for part in zip(*((own, first + at) for first, own, at in parts), strict=True))
+    parts = [_once(block) for block in blocks(pa.array([text for text, _ in sample]))]
+    found, text = (np.concatenate(part) for part in zip(*parts, strict=True))
+    del parts
     hashes, column = np.unique(found, return_inverse=True)
-    pairs = np.unique(text * len(hashes) + column)
-    text, column = pairs // len(hashes), pairs % len(hashes)
+    del found
     fitted = np.arange(len(labels)) % 5 > 0
     used = fitted[text]
     good = np.bincount(column[used], labels[text[used]], len(hashes))
