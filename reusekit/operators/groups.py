@@ -1,10 +1,9 @@
-"""Whole-catalogue geometry: near neighbours across families, and groups of interchangeable items.
+"""Groups of interchangeable items: connected by near-identical measures within a family.
 
-Both start by collapsing items with an identical sorted measure triple (and, for
-groups, the same family) into one point, so a standard size shared by thousands
-of items is one point, not thousands. Points are then paired through a grid of
-cells whose side is the search distance, looking only at the 27 neighbouring
-cells. The neighbour search is exact, so it has no misses at all.
+Items with the same family and an identical sorted measure triple are one point, so a
+standard size shared by thousands of items is one point, not thousands. Points are
+paired through a grid of cells whose side is the search distance, looking only at the
+27 neighbouring cells.
 
 Groups are connected components over links between points, found by iterative
 min-label propagation; the labels are checkpointed every round so the plan does
@@ -16,11 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reusekit.functions.geometry import EXACT, distance_from_squared, grid_cell, sorted_axes, squared_distance
+from reusekit.functions.geometry import EXACT, grid_cell, sorted_axes, squared_distance
 from reusekit.functions.text import family_key
 from reusekit.session import checkpoint_root, materialize
 
-NEIGHBOUR_DISTANCE = 5
 LINK_DISTANCE = 1
 
 
@@ -70,25 +68,6 @@ def point_pairs(points: DataFrame, radius: float, keys: tuple[str, ...] = ()) ->
     )
 
 
-def approx_similar_items(dims: DataFrame, radius: float = NEIGHBOUR_DISTANCE) -> DataFrame:
-    """Item pairs whose sorted triples lie strictly within `radius`, in both directions.
-
-    Exact (every true pair, no false pair), which meets any recall bound.
-    """
-    items = _sorted_points(dims)
-    points = items.select("a", "b", "c").distinct().withColumn("point", F.struct("a", "b", "c"))
-    near = point_pairs(points, radius)
-    same = points.select(F.col("point").alias("p1"), F.col("point").alias("p2"), F.lit(0).cast(EXACT).alias("sq"))
-    pairs = near.select("p1", "p2", "sq").unionByName(same)
-    left = items.select(F.col("item_code"), F.struct("a", "b", "c").alias("p1"))
-    right = items.select(F.col("item_code").alias("neighbour_code"), F.struct("a", "b", "c").alias("p2"))
-    return (
-        pairs.join(left, "p1").join(right, "p2")
-        .where(F.col("item_code") != F.col("neighbour_code"))
-        .select("item_code", "neighbour_code", distance_from_squared(F.col("sq")).alias("distance"))
-    )
-
-
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label each node with the smallest node id reachable from it.
 
@@ -149,17 +128,6 @@ def similar_item_groups(active: DataFrame, dims: DataFrame, radius: float = LINK
     )
 
 
-APPROX_SIMILAR_ITEMS_CTE = """
-points AS (SELECT item_code, list_sort([x, y, z]) AS s FROM item_dimensions),
-neighbours AS (
-  SELECT a.item_code, b.item_code AS neighbour_code,
-         sqrt(CAST((a.s[1] - b.s[1]) * (a.s[1] - b.s[1]) + (a.s[2] - b.s[2]) * (a.s[2] - b.s[2])
-                   + (a.s[3] - b.s[3]) * (a.s[3] - b.s[3]) AS DOUBLE)) AS distance
-  FROM points a JOIN points b ON a.item_code <> b.item_code
-  WHERE (a.s[1] - b.s[1]) * (a.s[1] - b.s[1]) + (a.s[2] - b.s[2]) * (a.s[2] - b.s[2])
-        + (a.s[3] - b.s[3]) * (a.s[3] - b.s[3]) < 25)
-"""
-
 SIMILAR_ITEM_GROUPS_CTE = """
 group_nodes AS (
   SELECT a.item_code, a.family, list_sort([d.x, d.y, d.z]) AS s
@@ -188,8 +156,6 @@ def _with_dims(cte: str) -> str:
     return ITEM_DIMENSIONS_CTE + "," + cte
 
 
-APPROX_SIMILAR_ITEMS_SQL = "WITH " + _with_dims(APPROX_SIMILAR_ITEMS_CTE) + "SELECT * FROM neighbours"
-
 SIMILAR_ITEM_GROUPS_SQL = "WITH RECURSIVE " + _with_dims(SIMILAR_ITEM_GROUPS_CTE) + """
 SELECT item_code, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM group_of
 """

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,28 +77,29 @@ def _offending_rows(frame: DataFrame) -> DataFrame:
     return frame.agg(F.coalesce(F.sum(weight), F.lit(0)).cast("bigint").alias("rows"))
 
 
-def input_quality_report(t: Tables) -> DataFrame:
+def quarantine(t: Tables, folder: str) -> dict[tuple[str, str], DataFrame]:
+    """Store each rule's offending rows in `<folder>/<table>/<rule>`, in place of an earlier run's."""
+    stored = {}
+    for table, rule, rows in _rules(t):
+        path = os.path.join(folder, table, rule)
+        offending = rows()
+        offending.write.mode("overwrite").parquet(path)
+        stored[table, rule] = t.spark.read.schema(offending.schema).parquet(path)
+    return stored
+
+
+def quarantine_counts(stored: dict[tuple[str, str], DataFrame]) -> DataFrame:
     """One row per rule: table_name, rule, rows (offending row count)."""
     counts = [
-        _offending_rows(rows()).select(
-            F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "rows"
-        )
-        for table, rule, rows in _rules(t)
+        _offending_rows(rows).select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "rows")
+        for (table, rule), rows in stored.items()
     ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return reduce(DataFrame.unionByName, counts)
 
 
-def quarantine(t: Tables, folder: str) -> dict[tuple[str, str], str]:
-    """Write each rule's offending rows to `<folder>/<table>/<rule>`; returns the paths written."""
-    written = {}
-    for table, rule, rows in _rules(t):
-        path = os.path.join(folder, table, rule)
-        rows().write.mode("overwrite").parquet(path)
-        written[(table, rule)] = path
-    return written
+def input_quality_report(t: Tables) -> DataFrame:
+    """Offending row count per rule, without storing the rows."""
+    return quarantine_counts({(table, rule): rows() for table, rule, rows in _rules(t)})
 
 
 INPUT_QUALITY_REPORT_SQL = """

@@ -19,10 +19,11 @@ UNIT_ONE = "unidade"
 UNIT_MANY = "unidades"
 VARIANT_TEXT = " porem há saldo do mesmo item com a mascara "
 SIMILAR_TEXT = " porem há saldo do item -"
-INTRO_TEXT = "O pedido {request} pede peças que o estoque já pode cobrir com outra cor:"
+INTRO_TEXT = "O estoque talvez já tenha peças para o pedido {request}."
+VARIANT_HEADING = "A mesma peça em outra cor:"
 SIMILAR_HEADING = "Peças de medidas quase iguais que podem substituir as pedidas:"
 CLOSING_TEXT = "Confira cada peça na prateleira antes de liberar a fabricação e responda quais servem."
-SUBJECT_TEXT = "Aproveitamento de estoque - pedido "
+SUBJECT_TEXT = "Peças em estoque para o pedido "
 SHIPMENT_SUBJECT_TEXT = "Saldo em estoque para o carregamento "
 SHIPMENT_INTRO_TEXT = "Peças deste carregamento que talvez já estejam prontas na prateleira:"
 
@@ -79,12 +80,14 @@ def text_report(reviewed: DataFrame, written_at: dt.datetime) -> DataFrame:
     similar_lines = F.filter("entries", lambda e: e.getField("tier") == 1)
     greeting = day_part(ts_literal(written_at))
     intro = F.replace(F.lit(INTRO_TEXT), F.lit("{request}"), F.col("request_id").cast("string"))
-    similar_block = F.when(
-        F.size(similar_lines) > 0, F.concat(F.lit("\n\n" + SIMILAR_HEADING + "\n"), _joined_lines(similar_lines))
-    ).otherwise(F.lit(""))
+
+    def block(heading: str, lines: Column) -> Column:
+        text = F.concat(F.lit("\n\n" + heading + "\n"), _joined_lines(lines))
+        return F.when(F.size(lines) > 0, text).otherwise(F.lit(""))
+
     body = F.concat(
-        greeting, F.lit(".\n"), intro, F.lit("\n"), _joined_lines(variant_lines), similar_block,
-        F.lit("\n\n" + CLOSING_TEXT + "\n\nAt.te;"),
+        greeting, F.lit(".\n"), intro, block(VARIANT_HEADING, variant_lines), block(SIMILAR_HEADING, similar_lines),
+        F.lit("\n\n" + CLOSING_TEXT),
     )
     return grouped.select(
         "request_id",

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from reusekit.operators.ranking import rank_within_groups
 from reusekit.operators.substitutes import winning_decisions
+from reusekit.session import materialize
 
 FEATURES = [
     "log_net", "log_on_hand", "log_demand", "log_open_orders", "no_variant", "same_item", "log_request_rows",
@@ -95,7 +96,9 @@ def review_acceptance_model(
     proposals: DataFrame, decisions: DataFrame, position: DataFrame, demand: DataFrame
 ) -> DataFrame:
     """Proposals scored by the learned acceptance probability, ranked per request (1 = show first)."""
-    model = fit_acceptance_model(training_rows(decisions, position, demand))
+    # Fitting reads its rows in several passes, and both sides need the position.
+    position = materialize(position, "position")
+    model = fit_acceptance_model(materialize(training_rows(decisions, position, demand), "verdicts"))
     featured = proposal_features(proposals, position, demand, "sub_item_code", "sub_variant_id")
     scored = score(model, featured)
     rows = scored.select(

@@ -17,6 +17,7 @@ The search never compares every probe with every item:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from reusekit.functions.geometry import (
     squared_distance,
 )
 from reusekit.functions.text import family_key
+from reusekit.session import materialize
 from reusekit.sources.tables import Tables
 
 GRAM = 3
@@ -58,16 +60,17 @@ def _grams(text_col: str, n: int):
     )
 
 
-def contains_join(fragments: DataFrame, texts: DataFrame, fragment_col: str, text_col: str) -> DataFrame:
+def contains_join(fragments: DataFrame, texts: DataFrame, fragment_col: str, text_col: str, id_col: str) -> DataFrame:
     """Pairs (fragment row, text row) where the text contains the fragment literally.
 
     Each fragment is keyed by its rarest trigram among the texts (or by itself when
-    shorter than three characters); texts are indexed by all their distinct grams.
-    The equi-join on that key finds a superset of the true pairs, which `contains`
-    then verifies, so the result is exact and no side is broadcast or crossed.
+    shorter than three characters); an index holds the distinct grams of each text
+    beside its id. The equi-join on that key finds a superset of the true pairs. Only
+    those fetch their text, which `contains` then verifies, so the result is exact and
+    no side is broadcast or crossed. Pairs repeat if ids do.
     """
     index = texts.select(
-        "*",
+        id_col,
         F.explode(
             F.array_distinct(
                 F.concat(*[_grams(text_col, n) for n in range(1, GRAM + 1)])
@@ -80,18 +83,10 @@ def contains_join(fragments: DataFrame, texts: DataFrame, fragment_col: str, tex
     short_frags = frag.where(F.length(fragment_col) < GRAM).withColumn("_gram", F.col(fragment_col))
     frag_grams = long_frags.select("*", F.explode(F.array_distinct(_grams(fragment_col, GRAM))).alias("_gram"))
     # A trigram no text has means the fragment matches nothing; it keeps frequency 0.
-    keyed = (
-        frag_grams.join(frequency, "_gram", "left")
-        .withColumn("_freq", F.coalesce("_freq", F.lit(0)))
-        .withColumn(
-            "_rn",
-            F.row_number().over(Window.partitionBy(fragment_col).orderBy(F.col("_freq").asc(), F.col("_gram").asc())),
-        )
-        .where(F.col("_rn") == 1)
-        .drop("_rn", "_freq")
-    )
-    keys = keyed.unionByName(short_frags)
-    return keys.join(index, "_gram", "inner").where(F.col(text_col).contains(F.col(fragment_col))).drop("_gram")
+    rarest = F.min_by("_gram", F.struct(F.coalesce("_freq", F.lit(0)), F.col("_gram"))).alias("_gram")
+    keyed = frag_grams.join(frequency, "_gram", "left").groupBy(*frag.columns).agg(rarest)
+    found = keyed.unionByName(short_frags).join(index, "_gram", "inner").drop("_gram")
+    return found.join(texts, id_col, "inner").where(F.col(text_col).contains(F.col(fragment_col)))
 
 
 def unmet_probes(t: Tables, unmet: DataFrame) -> DataFrame:
@@ -114,7 +109,7 @@ def family_candidates(probes: DataFrame, candidates: DataFrame) -> DataFrame:
     cands = candidates.select(F.col("item_code").alias("candidate_code"), "description").where(
         F.col("description").isNotNull()
     )
-    return contains_join(families, cands, "family", "description").select("family", "candidate_code").distinct()
+    return contains_join(families, cands, "family", "description", "candidate_code").select("family", "candidate_code").distinct()
 
 
 def _candidate_points(pairs: DataFrame, cand_dims: DataFrame) -> DataFrame:
@@ -133,13 +128,17 @@ def _probe_points(probes: DataFrame, probe_dims: DataFrame) -> DataFrame:
     )
 
 
-def family_pair_distances(probes: DataFrame, probe_dims: DataFrame, fam_cands: DataFrame, cand_dims: DataFrame) -> DataFrame:
-    """Orientation-free distance between each probe and every candidate of its family."""
-    p = _probe_points(probes, probe_dims)
-    c = _candidate_points(fam_cands, cand_dims)
-    pairs = p.join(c, "family", "inner")
+def _within(probes: DataFrame, cands: DataFrame, radius: int) -> DataFrame:
+    """Pairs of a probe and a candidate of its family strictly closer than `radius`, with squared distance `sq`."""
+    offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
+    cells = cands
+    near = probes.withColumn("dx", F.explode(offsets)).withColumn("dy", F.explode(offsets)).withColumn("dz", F.explode(offsets))
+    for axis, grid in zip("abc", "xyz"):
+        cells = cells.withColumn(f"g{grid}", grid_cell(F.col(f"c{axis}"), radius))
+        near = near.withColumn(f"g{grid}", grid_cell(F.col(f"p{axis}"), radius) + F.col(f"d{grid}"))
     sq = squared_distance([F.col("pa"), F.col("pb"), F.col("pc")], [F.col("ca"), F.col("cb"), F.col("cc")])
-    return pairs.select("item_code", "candidate_code", distance_from_squared(sq).alias("distance"))
+    pairs = near.drop("dx", "dy", "dz").join(cells, ["family", "gx", "gy", "gz"], "inner").withColumn("sq", sq)
+    return pairs.where(F.col("sq") < F.lit(radius * radius).cast(EXACT))
 
 
 def nearest_candidates(
@@ -150,64 +149,49 @@ def nearest_candidates(
     radii: Sequence[int] = (params.RADIUS,),
     k: int = params.K,
     exclude_self: bool = False,
+    excluded: DataFrame | None = None,
 ) -> DataFrame:
     """Up to k nearest candidates per probe at the first radius in `radii` that finds any.
 
-    With one radius this is the plain capped search. A pair qualifies when its
-    distance is strictly below the radius. Ranking is by distance, then code.
+    With one radius this is the plain capped search. With several, each is tried only
+    for the probes that no smaller one served. A pair qualifies when its distance is
+    strictly below the radius. Ranking is by distance, then code. Pairs in `excluded`
+    (item_code, sub_item_code) are never made.
     """
     radii = sorted(radii)
-    widest = radii[-1]
-    keep_per_triple = k + 1 if exclude_self else k
-    cands = _candidate_points(fam_cands, cand_dims)
-    trimmed = (
-        cands.withColumn(
-            "_rn",
-            F.row_number().over(
-                Window.partitionBy("family", "ca", "cb", "cc").orderBy(F.col("candidate_code").asc())
-            ),
-        )
-        .where(F.col("_rn") <= keep_per_triple)
+    spare = int(exclude_self)  # candidates that a probe may have to pass over
+    if excluded is not None:
+        excluded = excluded.select("item_code", F.col("sub_item_code").alias("candidate_code")).distinct()
+        spare += excluded.groupBy("item_code").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
+    lowest_codes = Window.partitionBy("family", "ca", "cb", "cc").orderBy(F.col("candidate_code").asc())
+    cands = (
+        _candidate_points(fam_cands, cand_dims)
+        .withColumn("_rn", F.row_number().over(lowest_codes))
+        .where(F.col("_rn") <= k + spare)
         .drop("_rn")
-        .withColumn("gx", grid_cell(F.col("ca"), widest))
-        .withColumn("gy", grid_cell(F.col("cb"), widest))
-        .withColumn("gz", grid_cell(F.col("cc"), widest))
     )
-    offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
-    p = (
-        _probe_points(probes, probe_dims)
-        .withColumn("dx", F.explode(offsets))
-        .withColumn("dy", F.explode(offsets))
-        .withColumn("dz", F.explode(offsets))
-        .select(
-            "item_code", "family", "pa", "pb", "pc",
-            (grid_cell(F.col("pa"), widest) + F.col("dx")).alias("gx"),
-            (grid_cell(F.col("pb"), widest) + F.col("dy")).alias("gy"),
-            (grid_cell(F.col("pc"), widest) + F.col("dz")).alias("gz"),
+    left = _probe_points(probes, probe_dims)
+    if len(radii) > 1:
+        cands, left = materialize(cands, "candidate-points"), materialize(left, "probe-points")
+    by_distance = Window.partitionBy("item_code").orderBy(F.col("sq").asc(), F.col("candidate_code").asc())
+    found = []
+    for radius in radii:
+        pairs = _within(left, cands, radius)
+        if exclude_self:
+            pairs = pairs.where(F.col("candidate_code") != F.col("item_code"))
+        if excluded is not None:
+            pairs = pairs.join(excluded, ["item_code", "candidate_code"], "left_anti")
+        ranked = pairs.withColumn("rank", F.row_number().over(by_distance)).where(F.col("rank") <= k).select(
+            "item_code", "candidate_code", "x", "y", "z",
+            distance_from_squared(F.col("sq")).alias("distance"),
+            F.col("rank").cast("int").alias("rank"),
+            F.lit(radius).alias("radius"),
         )
-    )
-    sq = squared_distance([F.col("pa"), F.col("pb"), F.col("pc")], [F.col("ca"), F.col("cb"), F.col("cc")])
-    pairs = p.join(trimmed, ["family", "gx", "gy", "gz"], "inner").withColumn("sq", sq)
-    pairs = pairs.where(F.col("sq") < F.lit(widest * widest).cast(EXACT))
-    if exclude_self:
-        pairs = pairs.where(F.col("candidate_code") != F.col("item_code"))
-    ranked = pairs.withColumn(
-        "rank",
-        F.row_number().over(Window.partitionBy("item_code").orderBy(F.col("sq").asc(), F.col("candidate_code").asc())),
-    ).where(F.col("rank") <= k)
-    radius_case = None
-    for r in reversed(radii):
-        cond = F.col("_nearest") < F.lit(r * r).cast(EXACT)
-        radius_case = F.when(cond, F.lit(r)) if radius_case is None else F.when(cond, F.lit(r)).otherwise(radius_case)
-    with_radius = ranked.withColumn("_nearest", F.min("sq").over(Window.partitionBy("item_code"))).withColumn(
-        "radius", radius_case
-    )
-    return with_radius.where(F.col("sq") < (F.col("radius") * F.col("radius")).cast(EXACT)).select(
-        "item_code", "candidate_code", "x", "y", "z",
-        distance_from_squared(F.col("sq")).alias("distance"),
-        F.col("rank").cast("int").alias("rank"),
-        F.col("radius").cast("int").alias("radius"),
-    )
+        if radius != radii[-1]:
+            ranked = materialize(ranked, "nearest")
+            left = left.join(ranked.where(F.col("rank") == 1), "item_code", "left_anti")
+        found.append(ranked)
+    return reduce(DataFrame.unionByName, found)
 
 
 def similar_lists(similar: DataFrame) -> DataFrame:
@@ -229,7 +213,7 @@ def family_catalog(t: Tables) -> DataFrame:
     sizes = with_family.groupBy("family").agg(F.countDistinct("item_code").alias("items"))
     texts = active.where(F.col("description").isNotNull()).select("item_code", "description").distinct()
     contained = (
-        contains_join(sizes.select("family"), texts, "family", "description")
+        contains_join(sizes.select("family"), texts, "family", "description", "item_code")
         .groupBy("family")
         .agg(F.countDistinct("item_code").alias("contained_in"))
     )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from reusekit import params
 from reusekit.functions.timeutil import ts_literal
 from reusekit.operators.items import item_variant_rows
+from reusekit.session import materialize
 from reusekit.sources.tables import Tables
 
 SUM_TYPE = "decimal(38,4)"
@@ -171,7 +172,9 @@ def stock_position(
     if on_hand is None:
         position = pick_level(with_plan, move_totals(t, as_of, company_id), "item_id", ["on_hand"])
     else:
-        position = with_plan.join(on_hand, ["company_item_id", "variant_id"], "left").withColumn(
+        balance = on_hand.select(F.col("company_item_id").alias("_c"), F.col("variant_id").alias("_v"), "on_hand")
+        same_row = (with_plan["company_item_id"] == balance["_c"]) & with_plan["variant_id"].eqNullSafe(balance["_v"])
+        position = with_plan.join(balance, same_row, "left").withColumn(
             "on_hand", F.coalesce(F.col("on_hand"), zero()).cast(SUM_TYPE)
         )
     return position.withColumn(
@@ -288,19 +291,25 @@ def surplus_age(
     the whole days from the last movement to `as_of` (NULL when it never moved).
     """
     moves = t.stock_moves.where((F.col("company_id") == company_id) & (F.col("moved_at") <= ts_literal(as_of)))
-    last = two_level(
-        distinct_moves(moves.select("move_id", "item_id", "variant_id", "moved_at", "qty")),
-        "item_id",
-        {
-            "last_move_at": F.max("moved_at"),
-            "last_receipt_at": F.max(F.when(F.col("qty") > 0, F.col("moved_at"))),
-        },
+    totals = materialize(
+        two_level(
+            distinct_moves(moves.select("move_id", "item_id", "variant_id", "moved_at", "qty")),
+            "item_id",
+            {
+                "on_hand": F.sum("qty"),
+                "last_move_at": F.max("moved_at"),
+                "last_receipt_at": F.max(F.when(F.col("qty") > 0, F.col("moved_at"))),
+            },
+        ),
+        "move-totals",
     )
-    rows = item_variant_rows(t).select("company_item_id", "item_id", "variant_id")
-    ages = pick_level(rows, last, "item_id", ["last_move_at", "last_receipt_at"], fill=False).select(
+    rows = item_variant_rows(t)
+    on_hand = pick_level(rows, totals, "item_id", ["on_hand"]).select("company_item_id", "variant_id", "on_hand")
+    dates = pick_level(rows, totals, "item_id", ["last_move_at", "last_receipt_at"], fill=False)
+    ages = dates.select(
         F.col("company_item_id").alias("_c"), F.col("variant_id").alias("_v"), "last_move_at", "last_receipt_at"
     )
-    s = stock_surplus(t, as_of, company_id)
+    s = surplus(stock_position(t, as_of, company_id, on_hand))
     joined = s.join(ages, (s["company_item_id"] == ages["_c"]) & s["variant_id"].eqNullSafe(ages["_v"]), "left")
     return joined.select(
         "company_item_id", "item_code", "variant_id", "variant_desc", "on_hand", "net",

@@ -204,9 +204,6 @@ REUSE_CTE = _reuse_cte()
 VARIANT_SUBSTITUTES_SQL = "WITH " + REUSE_CTE + "SELECT * FROM variant_substitutes"
 UNMET_DEMAND_SQL = "WITH " + REUSE_CTE + "SELECT * FROM unmet"
 FAMILY_CANDIDATES_SQL = "WITH " + REUSE_CTE + "SELECT * FROM family_candidates"
-FAMILY_PAIR_DISTANCES_SQL = (
-    "WITH " + REUSE_CTE + "SELECT item_code, candidate_code, sqrt(CAST(sq AS DOUBLE)) AS distance FROM pair_sq"
-)
 SIMILAR_ITEMS_SQL = "WITH " + REUSE_CTE + "SELECT * FROM similar_items"
 SIMILAR_ITEMS_WIDENING_SQL = "WITH " + REUSE_CTE + "SELECT * FROM similar_items_widening"
 SIMILAR_LISTS_SQL = (

@@ -4,6 +4,10 @@ Each function takes a SparkSession and the folder holding `<table>.parquet` file
 and returns a DataFrame with the standard parameters. They are the entry
 points a scheduler or notebook calls; the operators they compose live in
 `reusekit.operators`.
+
+Jobs that store results do so under `results_dir`. With the setting
+`spark.reusekit.results.dir` a later run finds them there and replaces only its own
+part; without it they go to a working folder of the call.
 """
 
 from __future__ import annotations
@@ -21,15 +25,22 @@ from reusekit.operators import demand as demand_ops
 from reusekit.operators import similarity as sim
 from reusekit.plans import outbox, shipment_check
 from reusekit.plans.reuse import ReuseAnalysis
-from reusekit.session import materialize, work_dir
+from reusekit.session import materialize, results_dir
 from reusekit.sources import drawings
+from reusekit.sources.ledger import path_exists
 from reusekit.sources.runs import write_run
 from reusekit.sources.tables import Tables
 from reusekit.streaming import balances, rechecks, releases
 
 
+DAY = params.AS_OF.date().isoformat()  # names the day's run in tables kept by run
+
+
 def _analysis(spark: SparkSession, tables_dir: str) -> ReuseAnalysis:
-    return ReuseAnalysis(Tables(spark, tables_dir))
+    """The analysis of a folder of tables, without the substitutions stored as exclusions."""
+    stored = os.path.join(results_dir(spark, "excluded-pairs"), f"run_id={DAY}")
+    excluded = spark.read.parquet(stored) if path_exists(spark, stored) else None
+    return ReuseAnalysis(Tables(spark, tables_dir), excluded=excluded)
 
 
 # Items and stock netting
@@ -72,9 +83,9 @@ def nonzero_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stock_surplus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Surplus positions, also stored as the snapshot of their date in a working folder."""
+    """Surplus positions, also stored as the snapshot of their date."""
     a = _analysis(spark, tables_dir)
-    stock.write_surplus_snapshot(a.surplus, os.path.join(work_dir(spark, "snapshots"), "surplus"), a.as_of)
+    stock.write_surplus_snapshot(a.surplus, os.path.join(results_dir(spark, "snapshots"), "surplus"), a.as_of)
     return a.surplus
 
 
@@ -99,7 +110,7 @@ def stock_shortages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def surplus_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What became spare, grew, shrank or vanished in the last month; both snapshots are stored by date."""
     t = Tables(spark, tables_dir)
-    path = os.path.join(work_dir(spark, "snapshots"), "surplus")
+    path = os.path.join(results_dir(spark, "snapshots"), "surplus")
     dates = (params.COMPARED_WITH, params.AS_OF)
     for as_of in dates:
         stock.write_surplus_snapshot(stock.stock_surplus(t, as_of), path, as_of)
@@ -160,10 +171,6 @@ def family_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _analysis(spark, tables_dir).family_candidates
 
 
-def family_pair_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _analysis(spark, tables_dir).family_pair_distances
-
-
 def unmet_with_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _analysis(spark, tables_dir).unmet_with_dimensions
 
@@ -201,8 +208,8 @@ def apply_review(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reuse_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship analysis: reviewed proposals of both tiers for every request, stored as a run's table."""
-    path = os.path.join(work_dir(spark, "proposals"), "proposals")
-    return spark.read.parquet(write_run(_analysis(spark, tables_dir).reviewed, path, run_id="daily"))
+    path = os.path.join(results_dir(spark, "proposals"), "proposals")
+    return spark.read.parquet(write_run(_analysis(spark, tables_dir).reviewed, path, run_id=DAY))
 
 
 def proposal_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,16 +241,17 @@ def reuse_rate_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_substitute_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Substitutions that reviewers keep rejecting, stored as a table of exclusions."""
+    """Substitutions that reviewers keep rejecting, stored as exclusions for the similar-item search."""
     t = Tables(spark, tables_dir)
-    return materialize(offers.rejected_substitute_pairs(t.proposal_history, t.review_decisions), "excluded-pairs")
+    pairs = offers.rejected_substitute_pairs(t.proposal_history, t.review_decisions)
+    return spark.read.schema(pairs.schema).parquet(write_run(pairs, results_dir(spark, "excluded-pairs"), run_id=DAY))
 
 
 def unseen_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Proposals that no earlier run has made; all proposals of this run are stored under its date."""
     a = _analysis(spark, tables_dir)
-    path = os.path.join(work_dir(spark, "proposals"), "proposals")
-    run = spark.read.parquet(write_run(a.reviewed, path, run_id=a.as_of.date().isoformat()))
+    path = os.path.join(results_dir(spark, "proposals"), "proposals")
+    run = spark.read.parquet(write_run(a.reviewed, path, run_id=DAY))
     return offers.unseen_proposals(run, a.t.proposal_history, a.as_of)
 
 
@@ -302,22 +310,22 @@ def shipment_colour_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_after_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Record released shipments in a working copy of the ledger and return the ledger."""
-    work = work_dir(spark, "ledger")
+    """Record released shipments in the ledger and return it. Run it after the day's shipment check."""
+    ledger = os.path.join(results_dir(spark, "shipments"), "ledger")
     return shipment_check.ledger_after_append(
-        spark, _tables(spark, tables_dir), os.path.join(work, "ledger"), run_id="append", recorded_at=params.AS_OF
+        spark, _tables(spark, tables_dir), ledger, run_id=f"{DAY}-append", recorded_at=params.AS_OF
     )
 
 
 def incremental_shipment_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One scheduled shipment check against a working copy of the ledger."""
-    work = work_dir(spark, "shipment-check")
+    """One scheduled shipment check; the ledger starts as a copy of the processed shipments."""
+    work = results_dir(spark, "shipments")
     return shipment_check.incremental_shipment_check(
         spark, _tables(spark, tables_dir),
         ledger_path=os.path.join(work, "ledger"),
         out_path=os.path.join(work, "matches"),
         state_path=os.path.join(work, "state"),
-        run_id="scheduled",
+        run_id=DAY,
     )
 
 
@@ -343,20 +351,20 @@ def proposal_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def text_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.text_report(_analysis(spark, tables_dir).reviewed, params.AS_OF)
+    return reports.text_report(materialize(_analysis(spark, tables_dir).reviewed, "reviewed"), params.AS_OF)
 
 
 def report_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reports of one run stored in a working outbox table, read back."""
-    work = work_dir(spark, "outbox")
-    return outbox.run_outbox(spark, _analysis(spark, tables_dir), os.path.join(work, "outbox"), run_id="daily")
+    """Reports of one run stored in the outbox, read back."""
+    path = os.path.join(results_dir(spark, "outbox"), "reuse_reports")
+    return outbox.run_outbox(spark, _analysis(spark, tables_dir), path, run_id=DAY)
 
 
 def shipment_match_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reports on pending shipments whose parts may lie in stock, stored in a working outbox table."""
-    path = os.path.join(work_dir(spark, "outbox"), "shipments")
+    """Reports on pending shipments whose parts may lie in stock, stored in the outbox."""
+    path = os.path.join(results_dir(spark, "outbox"), "shipment_reports")
     index = drawings.drawing_index(_tables(spark, tables_dir).drawings)
-    return outbox.run_shipment_outbox(spark, shipment_stock_matches(spark, tables_dir), index, path, run_id="daily")
+    return outbox.run_shipment_outbox(spark, shipment_stock_matches(spark, tables_dir), index, path, run_id=DAY)
 
 
 def html_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -385,10 +393,9 @@ def top_moved_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def input_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts per integrity rule; offending rows are quarantined in a working folder."""
-    t = _tables(spark, tables_dir)
-    quality.quarantine(t, os.path.join(work_dir(spark, "quarantine"), "quarantine"))
-    return quality.input_quality_report(t)
+    """Counts per integrity rule; offending rows are quarantined."""
+    stored = quality.quarantine(_tables(spark, tables_dir), results_dir(spark, "quarantine"))
+    return quality.quarantine_counts(stored)
 
 
 # Approximate summaries
@@ -407,7 +414,7 @@ def approx_surplus_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stock_balance_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the balance stream over the whole movement table and read the balance table."""
-    work = work_dir(spark, "balance-stream")
+    work = results_dir(spark, "balance-stream")
     table = os.path.join(work, "balances")
     q = balances.start_balance_stream(
         spark, _tables(spark, tables_dir).stream_path("stock_moves"), table_path=table,
@@ -420,7 +427,7 @@ def stock_balance_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shipment_release_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the release stream over the whole shipment-link table and read the release table."""
     t = _tables(spark, tables_dir)
-    work = work_dir(spark, "release-stream")
+    work = results_dir(spark, "release-stream")
     table = os.path.join(work, "releases")
     q = releases.start_release_stream(
         spark, t.stream_path("shipment_orders"), work_orders=t.work_orders, table_path=table,
@@ -433,7 +440,7 @@ def shipment_release_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shipment_recheck_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run links and work orders as two streams and read the shipments found released."""
     t = _tables(spark, tables_dir)
-    work = work_dir(spark, "recheck-stream")
+    work = results_dir(spark, "recheck-stream")
     table = os.path.join(work, "releases")
     q = rechecks.start_recheck_stream(
         spark, t.stream_path("shipment_orders"), t.stream_path("work_orders"), table_path=table,
@@ -450,10 +457,6 @@ def toolpath_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toolpath.toolpath_points(_tables(spark, tables_dir).nc_programs)
 
 
-def approx_similar_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return groups.approx_similar_items(dimensions.item_dimensions(_tables(spark, tables_dir)))
-
-
 def similar_item_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return groups.similar_item_groups(sim.active_codes(t), dimensions.item_dimensions(t))

@@ -36,13 +36,16 @@ class ReuseAnalysis:
         radius: int = params.RADIUS,
         k: int = params.K,
         decisions: DataFrame | None = None,
+        excluded: DataFrame | None = None,
     ):
+        """`excluded` holds pairs (item_code, sub_item_code) that the similar-item search must not make."""
         self.t = t
         self.as_of = as_of
         self.company_id = company_id
         self.radius = radius
         self.k = k
         self._decisions = decisions
+        self.excluded = excluded
 
     @cached_property
     def position(self) -> DataFrame:
@@ -59,7 +62,8 @@ class ReuseAnalysis:
 
     @cached_property
     def demand(self) -> DataFrame:
-        return component_demand(self.t)
+        # Read by both tiers and by the probes of the second.
+        return materialize(component_demand(self.t), "demand")
 
     @cached_property
     def variant_proposals(self) -> DataFrame:
@@ -80,7 +84,8 @@ class ReuseAnalysis:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return similarity_candidates(self.t)
+        # Read by the family match and for their measures.
+        return materialize(similarity_candidates(self.t), "candidates")
 
     @cached_property
     def candidate_dimensions(self) -> DataFrame:
@@ -94,19 +99,13 @@ class ReuseAnalysis:
     def similar(self) -> DataFrame:
         return similarity.nearest_candidates(
             self.probes, self.probe_dimensions, self.family_candidates, self.candidate_dimensions,
-            radii=(self.radius,), k=self.k, exclude_self=False,
+            radii=(self.radius,), k=self.k, exclude_self=False, excluded=self.excluded,
         )
 
     def similar_widening(self, radii=params.WIDENING_RADII) -> DataFrame:
         return similarity.nearest_candidates(
             self.probes, self.probe_dimensions, self.family_candidates, self.candidate_dimensions,
-            radii=radii, k=self.k, exclude_self=True,
-        )
-
-    @cached_property
-    def family_pair_distances(self) -> DataFrame:
-        return similarity.family_pair_distances(
-            self.probes, self.probe_dimensions, self.family_candidates, self.candidate_dimensions
+            radii=radii, k=self.k, exclude_self=True, excluded=self.excluded,
         )
 
     @cached_property

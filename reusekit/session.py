@@ -20,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+RESULTS_SETTING = "spark.reusekit.results.dir"
+
 
 def build_session(master: str = "local[*]", app_name: str = "reusekit", shuffle_partitions: int = 8) -> SparkSession:
     builder = SparkSession.builder.master(master).appName(app_name)
@@ -31,25 +33,24 @@ def build_session(master: str = "local[*]", app_name: str = "reusekit", shuffle_
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`.
+    """The shared folder for working tables, named by `spark.checkpoint.dir`.
 
     On a cluster this setting names storage every executor can reach, and it must be
     set: a folder on one machine would be lost with that machine. Only in local mode
-    (a laptop or a unit test) is a private folder created when it is unset.
+    (a laptop or a unit test) is a private folder created when it is unset. The path
+    comes back with its scheme, so that readers outside Spark find the same storage.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError(
-                "spark.checkpoint.dir is not set; name a folder on storage that every executor can reach"
-            )
-        root = tempfile.mkdtemp(prefix="reusekit-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            if not context.master.startswith("local"):
+                raise ValueError(
+                    "spark.checkpoint.dir is not set; name a folder on storage that every executor can reach"
+                )
+            root = tempfile.mkdtemp(prefix="reusekit-checkpoints-")
+        context.setCheckpointDir(root)
+    return context.getCheckpointDir()
 
 
 def materialize(df: DataFrame, purpose: str = "intermediate") -> DataFrame:
@@ -62,13 +63,19 @@ def materialize(df: DataFrame, purpose: str = "intermediate") -> DataFrame:
     """
     path = os.path.join(work_dir(df.sparkSession, purpose), "table")
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the shared checkpoint root for one run's tables."""
-    root = checkpoint_root(spark)
-    path = os.path.join(root, f"{purpose}-{uuid.uuid4().hex}")
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new, unique folder name under the shared checkpoint root for one run's tables."""
+    return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def results_dir(spark: SparkSession, purpose: str) -> str:
+    """Where a job keeps tables that its next run must find, such as snapshots and the ledger.
+
+    That is a folder under the one that the setting `spark.reusekit.results.dir` names.
+    Without the setting nothing outlasts the run: each call gets a working folder.
+    """
+    lasting = spark.conf.get(RESULTS_SETTING, None)
+    return os.path.join(lasting, purpose) if lasting else work_dir(spark, purpose)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A drawing's file name is the item code followed by '.pdf' in any case.
-DRAWING_NAME = r"^([0-9]+)\.[pP][dD][fF]$"
+DRAWING_NAME = r"^([0-9]+)\.[pP][dD][fF]\z"
 
 
 def list_drawing_folder(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
@@ -32,7 +32,7 @@ def drawing_index(listing: DataFrame) -> DataFrame:
 
     Revision suffixes ('_rev2.pdf'), other formats and stray files are ignored.
     """
-    name = F.regexp_extract(F.col("path"), r"([^/]*)$", 1)
+    name = F.regexp_extract(F.col("path"), r"([^/]*)\z", 1)
     code = F.regexp_extract(name, DRAWING_NAME, 1)
     drawings = listing.where(name.rlike(DRAWING_NAME)).withColumn("item_code", code.try_cast("bigint")).where(
         F.col("item_code").isNotNull()

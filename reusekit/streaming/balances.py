@@ -18,6 +18,9 @@ from reusekit.sources.schemas import STOCK_MOVES
 from reusekit.streaming.upsert import read_upserted, upsert_writer
 
 BALANCE_KEYS = ("company_id", "item_id", "variant_id")
+BALANCES = (
+    f"company_id bigint, item_id bigint, variant_id bigint, balance {SUM_TYPE}, moves bigint, last_moved_at timestamp_ntz"
+)
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -70,7 +73,7 @@ def start_balance_stream(
 
 
 def read_balances(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_upserted(spark, table_path, BALANCE_KEYS).select(
+    return read_upserted(spark, table_path, BALANCE_KEYS, BALANCES).select(
         *BALANCE_KEYS, "balance", "moves", "last_moved_at"
     )
 

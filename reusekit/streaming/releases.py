@@ -18,6 +18,8 @@ from reusekit.sources.schemas import SHIPMENT_ORDERS
 from reusekit.streaming.balances import use_rocksdb_state
 from reusekit.streaming.upsert import read_upserted, upsert_writer
 
+RELEASES = "shipment_no bigint, released_at timestamp_ntz"
+
 
 def qualifying_orders(work_orders: DataFrame) -> DataFrame:
     return work_orders.where(
@@ -57,7 +59,7 @@ def start_release_stream(
 
 
 def read_releases(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_upserted(spark, table_path, ["shipment_no"]).select("shipment_no", "released_at")
+    return read_upserted(spark, table_path, ["shipment_no"], RELEASES).select("shipment_no", "released_at")
 
 
 SHIPMENT_RELEASE_STREAM_SQL = """

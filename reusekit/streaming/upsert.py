@@ -34,9 +34,13 @@ def upsert_writer(path: str):
     return write
 
 
-def read_upserted(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The current table: per key (NULL a key value of its own), the row of the latest batch."""
-    changes = spark.read.parquet(path)
+def read_upserted(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """The current table: per key (NULL a key value of its own), the row of the latest batch.
+
+    `schema` names the stored columns without the batch, so a table that no batch has
+    written a row to is empty rather than unreadable.
+    """
+    changes = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
     latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return (
         changes.withColumn("_rn", F.row_number().over(latest))

@@ -1,4 +1,4 @@
-"""Catalogue-wide neighbours and groups against plain-Python versions."""
+"""Near points and connected groups against plain-Python versions."""
 
 import decimal
 import random
@@ -36,22 +36,12 @@ def test_components_of_long_chains_and_scattered_links(spark):
     assert {r.node: r.label for r in got.collect()} == _components(nodes, links)
 
 
-def test_neighbours_are_exact_and_include_items_of_identical_size(spark):
+def test_point_pairs_are_exact(spark):
     rng = random.Random(11)
-    rows = []
-    for code in range(1, 160):
-        x, y, z = (decimal.Decimal(rng.randint(0, 60)) / 2 for _ in range(3))
-        rows.append((code, x, y, z))
-    rows.append((500, rows[0][3], rows[0][1], rows[0][2]))  # the first item, turned on its side
-    dims = spark.createDataFrame(rows, "item_code bigint, x decimal(38,6), y decimal(38,6), z decimal(38,6)")
-    got = {(r.item_code, r.neighbour_code): round(r.distance, 9) for r in groups.approx_similar_items(dims).collect()}
-    expected = {}
-    for a in rows:
-        for b in rows:
-            if a[0] == b[0]:
-                continue
-            sq = sum((u - v) ** 2 for u, v in zip(sorted(a[1:]), sorted(b[1:])))
-            if sq < 25:
-                expected[(a[0], b[0])] = round(float(sq) ** 0.5, 9)
-    assert got == expected
-    assert got[(1, 500)] == 0.0
+    rows = [(n, *sorted(decimal.Decimal(rng.randint(0, 60)) / 2 for _ in range(3))) for n in range(160)]
+    points = spark.createDataFrame(rows, "point bigint, a decimal(38,6), b decimal(38,6), c decimal(38,6)")
+    expected = {
+        (p[0], q[0]) for p in rows for q in rows
+        if p is not q and sum((u - v) ** 2 for u, v in zip(p[1:], q[1:])) < 25
+    }
+    assert {(r.p1, r.p2) for r in groups.point_pairs(points, 5).collect()} == expected != set()

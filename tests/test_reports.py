@@ -44,10 +44,11 @@ def python_bodies(proposals, greeting: str) -> dict:
         rows = sorted(rows, key=key)
         variant = [python_line(p) for p in rows if p.kind == "variant"]
         similar = [python_line(p) for p in rows if p.kind != "variant"]
-        body = f"{greeting}.\n{reports.INTRO_TEXT.replace('{request}', str(request))}\n" + "\n".join(variant)
-        if similar:
-            body += "\n\n" + reports.SIMILAR_HEADING + "\n" + "\n".join(similar)
-        bodies[request] = body + "\n\n" + reports.CLOSING_TEXT + "\n\nAt.te;"
+        body = f"{greeting}.\n{reports.INTRO_TEXT.replace('{request}', str(request))}"
+        for heading, lines in ((reports.VARIANT_HEADING, variant), (reports.SIMILAR_HEADING, similar)):
+            if lines:
+                body += f"\n\n{heading}\n" + "\n".join(lines)
+        bodies[request] = body + "\n\n" + reports.CLOSING_TEXT
     return bodies
 
 

@@ -126,7 +126,7 @@ texts = st.text(alphabet="AB C", min_size=0, max_size=8)
 def test_substring_join_equals_brute_force(spark, fragments, descriptions):
     frags = spark.createDataFrame([(f,) for f in set(fragments)], "family string")
     docs = spark.createDataFrame(list(enumerate(descriptions)), "candidate_code bigint, description string")
-    got = {(r.family, r.candidate_code) for r in similarity.contains_join(frags, docs, "family", "description").collect()}
+    got = {(r.family, r.candidate_code) for r in similarity.contains_join(frags, docs, "family", "description", "candidate_code").collect()}
     expected = {(f, i) for f in set(fragments) if f for i, d in enumerate(descriptions) if f in d}
     assert got == expected
 
@@ -137,5 +137,5 @@ def test_family_match_is_literal_and_anywhere_in_the_text(spark):
         [(1, "KIT INSIDE PANELS"), (2, "SIDE  PANEL"), (3, "FITA 50% OFF"), (4, "FITA 500"), (5, "AXB"), (6, "A_B")],
         "candidate_code bigint, description string",
     )
-    got = {(r.family, r.candidate_code) for r in similarity.contains_join(frags, docs, "family", "description").collect()}
+    got = {(r.family, r.candidate_code) for r in similarity.contains_join(frags, docs, "family", "description", "candidate_code").collect()}
     assert got == {("SIDE PANEL", 1), ("50%", 3), ("A_B", 6)}
