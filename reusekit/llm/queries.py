@@ -6,11 +6,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reusekit.llm import byte_bpe, decontamination, interpolated_lm, quality_svm, secret_scan, simhash_dedup, url_filter, warc
+from reusekit.llm import byte_bpe, chunk_bpe, collocations, decontamination, interpolated_lm, quality_svm
+from reusekit.llm import secret_scan, simhash_dedup, url_filter, warc, whitening
 from reusekit.llm import quality_outliers as outliers
 from reusekit.llm import toxicity as toxic
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+WORD_FILE = "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -70,3 +72,19 @@ def warc_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document, by words alone and by the interpolated model."""
     return interpolated_lm.score_documents(_table(spark, tables_dir, "documents"))
+
+
+def phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on its main components, scaled to unit variance."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings"))
+
+
+def word_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded with the word vocabulary, shared chunks once, and decoded again, as digests."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], WORD_FILE)
+    return chunk_bpe.token_digests(_table(spark, tables_dir, "documents"), path)

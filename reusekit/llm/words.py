@@ -85,11 +85,14 @@ class Block:
         return mix((sums[self.ends] - sums[self.starts]) * inverse[self.starts])
 
 
-def blocks(texts: pa.Array, lower: bool = False, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
+def blocks(
+    texts: pa.Array, lower: bool = False, block_bytes: int = BLOCK_BYTES, separators: np.ndarray = IS_SPACE
+) -> Iterator[Block]:
     """Cut a string column into blocks of whole texts; null counts as the empty text.
 
     A text longer than `block_bytes` gets a block of its own. With `lower`, A-Z
-    become a-z first; other letters stay.
+    become a-z first; other letters stay. `separators` says of each byte value whether
+    it parts words.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -105,12 +108,12 @@ def blocks(texts: pa.Array, lower: bool = False, block_bytes: int = BLOCK_BYTES)
         last = min(max(last, first + 1), len(texts))
         part = data[offsets[first] : offsets[last]]
         part = LOWER[part] if lower else part
-        yield _block(first, part, offsets[first : last + 1] - offsets[first])
+        yield _block(first, part, offsets[first : last + 1] - offsets[first], separators)
         first = last
 
 
-def _block(first: int, data: np.ndarray, text_starts: np.ndarray) -> Block:
-    inside = ~IS_SPACE[data]
+def _block(first: int, data: np.ndarray, text_starts: np.ndarray, separators: np.ndarray) -> Block:
+    inside = ~separators[data]
     edge = np.zeros(len(data) + 1, bool)  # a text begins here, or the data ends
     edge[text_starts] = True
     before = np.concatenate([[False], inside[:-1]]) & ~edge[:-1] if len(data) else inside
