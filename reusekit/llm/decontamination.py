@@ -2,8 +2,10 @@
 
 For each item length, a window of as many words slides over every text, word by word.
 Where enough of its shingles occur anywhere in the benchmark to be as similar as
-wanted, its fingerprint is compared with those of the items of that length. A pair
-within RADIUS bits is then measured exactly: the weighted Jaccard similarity of its
+wanted, its fingerprint is looked up in an index of the items of that length. The index
+has a table for each of four blocks of 16 bits, naming the items whose block is at most 5
+bits away. Blocks that were all further away would add up to 24 bits, so the tables miss
+no item within RADIUS. A pair within RADIUS bits is then measured exactly: the weighted Jaccard similarity of its
 five-word shingles, each weighted by how often it occurs.
 
 A-Z count as a-z. An item of under five words is one shingle and is found only
@@ -32,9 +34,13 @@ MIN_SIMILARITY = 0.8
 # Similar pairs are hardly ever further apart; unrelated ones are about 32 bits apart.
 RADIUS = 23
 # Benchmark text that is sent to the tasks at once; a larger benchmark is searched for in parts.
-PART_BYTES = 4 << 20
+# An item takes 32 KB in the tables, each length of item 256 KB at least.
+PART_BYTES = 1 << 19
 _CHUNK = 4096
 _GROUP_ITEMS = 256
+_BLOCKS = 4
+# All differences that two blocks of 16 bits may have.
+_NEAR = np.flatnonzero(np.bitwise_count(np.arange(1 << 16)) <= RADIUS // _BLOCKS)
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
@@ -82,7 +88,7 @@ def _least_shared(count: np.ndarray | int, wanted: int) -> np.ndarray:
 
 
 class _Group:
-    """Items of one length and their fingerprints."""
+    """Items of one length, and tables that find those with a fingerprint near a given one."""
 
     def __init__(self, items: list[tuple[int, np.ndarray]], n_words: int):
         self.size = min(SHINGLE_WORDS, n_words)
@@ -91,11 +97,19 @@ class _Group:
         self.items = [(row, Counter(own.tolist())) for (row, _), own in zip(items, self.hashes, strict=True)]
         sums = [bit_sums(own, self.n_shingles) for own in self.hashes]
         self.prints = np.array([fingerprint(c[:, -1:] - c[:, :1], self.n_shingles)[0] for c in sums], np.uint64)
+        # By the value of a block, a bit for each item that is near in that block.
+        self.near = np.zeros((_BLOCKS, 1 << 16, -(-len(items) // 8)), np.uint8)
+        for item, own in enumerate(self.prints.view(np.uint16).reshape(-1, _BLOCKS)):
+            for table, value in zip(self.near, own, strict=True):
+                table[_NEAR ^ value, item // 8] |= np.uint8(1 << item % 8)
 
     def pairs(self, prints: np.ndarray) -> Iterator[tuple[int, int]]:
         """Positions in `prints` and the items they are near to."""
-        near, item = (np.bitwise_count(prints[:, None] ^ self.prints) <= RADIUS).nonzero()
-        return zip(near.tolist(), item.tolist(), strict=True)
+        own = np.ascontiguousarray(prints).view(np.uint16).reshape(-1, _BLOCKS)
+        likely = np.bitwise_or.reduce([table[own[:, k]] for k, table in enumerate(self.near)])
+        at, item = np.unpackbits(likely, axis=1, bitorder="little").nonzero()
+        close = np.bitwise_count(prints[at] ^ self.prints[item]) <= RADIUS
+        return zip(at[close].tolist(), item[close].tolist(), strict=True)
 
 
 class ItemIndex:

@@ -37,28 +37,29 @@ MIN_GROUP = 25
 MAX_DISTANCE = 60.0
 # Least standard deviation of each statistic: smaller differences are never odd.
 STATISTICS = {"word_length": 0.05, "symbols": 0.15, "repeats": 0.1, "lines": 0.25}
-_POSITION_BITS = 24
+# Bits that hold a position beside a hash; longer texts take as many as any array can need.
+_POSITION_BITS, _MOST_POSITION_BITS = 24, 31
 
 
-def _repeated(keys: Column) -> Column:
-    """Positions, from the low bits, of sorted keys whose other bits equal a neighbour's."""
+def _repeated(keys: Column, bits: Column) -> Column:
+    """Positions, from the low `bits`, of sorted keys whose other bits equal a neighbour's."""
 
     def twin(key: Column, other: Column) -> Column:
-        return F.coalesce(F.shiftrightunsigned(key.bitwiseXOR(other), _POSITION_BITS) == 0, F.lit(False))
+        return F.coalesce(F.call_function("shiftrightunsigned", key.bitwiseXOR(other), bits) == 0, F.lit(False))
 
+    low = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
     pairs = F.filter(keys, lambda key, i: twin(key, F.get(keys, i - 1)) | twin(key, F.get(keys, i + 1)))
-    return F.transform(pairs, lambda key: key.bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).cast("int"))
+    return F.transform(pairs, lambda key: key.bitwiseAND(low).cast("int"))
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
     """doc_id, lang, source and what is counted in each text; a null text has no words or lines.
 
-    Word triples are compared by hash: first by 40 bits of it, then, for those that
-    seem to repeat, by the rest.
+    Word triples are compared by hash: first by its high bits, then, for those that seem
+    to repeat, by the rest.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    low = F.lit((1 << _POSITION_BITS) - 1)
     counted = docs.select(
         "doc_id",
         "lang",
@@ -85,14 +86,18 @@ def text_counts(docs: DataFrame) -> DataFrame:
             F.slice("hashes", F.lit(1), last),
             lambda first, i: F.xxhash64(first, F.get("hashes", i + 1), F.get("hashes", i + 2)),
         ),
-    ).drop("hashes")
+    ).drop("hashes").withColumn(
+        "bits", F.when(F.size("triples") < 1 << _POSITION_BITS, _POSITION_BITS).otherwise(_MOST_POSITION_BITS)
+    )
+    bits = F.col("bits")
+    low = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
     keys = F.transform("triples", lambda h, i: h.bitwiseAND(F.bitwise_not(low)).bitwiseOR(i.cast("long")))
-    likely = triples.withColumn("keys", F.sort_array(keys)).withColumn("likely", _repeated(F.col("keys"))).drop("keys")
+    likely = triples.withColumn("keys", F.sort_array(keys)).withColumn("likely", _repeated(F.col("keys"), bits)).drop("keys")
     rest = F.transform(
-        "likely", lambda i: F.shiftleft(F.get("triples", i), _POSITION_BITS).bitwiseOR(i.cast("long"))
+        "likely", lambda i: F.call_function("shiftleft", F.get("triples", i), bits).bitwiseOR(i.cast("long"))
     )
     sure = likely.withColumn("keys", F.sort_array(rest)).drop("triples", "likely")
-    placed = sure.withColumn("at", F.sort_array(_repeated(F.col("keys")))).drop("keys")
+    placed = sure.withColumn("at", F.sort_array(_repeated(F.col("keys"), bits))).drop("keys", "bits")
     # Each window adds the words up to the next one's first word.
     reach = F.transform("at", lambda i, k: F.least(F.lit(WINDOW), F.coalesce(F.get("at", k + 1) - i, F.lit(WINDOW))))
     repeated = F.aggregate(reach, F.lit(0).cast("long"), lambda total, n: total + n)
@@ -180,12 +185,14 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     medians = materialize(medians.where(F.col("size") >= MIN_GROUP), "medians")
     offsets = [F.abs(F.col(name) - F.col(f"median_{name}")) / least for name, least in STATISTICS.items()]
     measured = judged.join(medians.drop("size"), "group").withColumn("distance", F.greatest(*offsets))
+    # What is joined to the texts is stored first, so that Spark knows how small it is and need not move all
+    # texts of a source to one task.
     for step in range(STEPS + 1):
         measured = measured.select("group", *STATISTICS, "distance")
         limits = measured.groupBy("group").agg(F.percentile_approx("distance", [0.5, COVERAGE], 1000).alias("limits"))
+        limits = materialize(limits, "limits")
         if step == STEPS:
             spread = limits.select("group", F.col("limits")[0].alias("spread"))
-            # Stored, so that Spark knows how small it is and need not move all texts of a source to one task.
             return materialize(estimates.join(spread, "group"), "robust-estimates")
         near = measured.join(limits, "group").where(F.col("distance") <= F.col("limits")[1])
         estimates = materialize(_estimates(near), "estimates")

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
@@ -51,6 +52,8 @@ _KEYWORDS = {
     "github": ("ghp_", "gho_", "ghu_", "ghs_", "ghr_"),
     "npm": ("npm_",),
 }
+_LONGEST_KEYWORD = max(len(word) for words in _KEYWORDS.values() for word in words)
+_HELD_HITS = 1 << 16
 _LOWER_HEX = re.compile(rb"[0-9a-f]+")
 _BASE62 = b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 
@@ -116,20 +119,28 @@ def _matches(kind: str, data: bytes, at: int) -> tuple[int, list[Span]]:
     return match.end(), [Span(kind, *match.span())] if good else []
 
 
+def _hits(data: bytes) -> Iterator[tuple[int, str]]:
+    """Where a keyword begins and of which kind, in order; few are held at once."""
+    held: list[tuple[int, str]] = []
+    for end, (length, kinds) in _automaton().iter(data.translate(_SHAPE).decode("latin-1")):
+        held += [(end + 1 - length, kind) for kind in kinds]
+        if len(held) > _HELD_HITS:
+            held.sort()
+            settled = bisect_left(held, (end + 2 - _LONGEST_KEYWORD,))  # later hits begin here or further on
+            yield from held[:settled]
+            del held[:settled]
+    yield from sorted(held)
+
+
 def byte_spans(data: bytes) -> list[Span]:
     """Secrets in one UTF-8 text, by start and then kind; positions are bytes.
 
     Within a kind, matches are leftmost and do not overlap; one that proves too
     short still uses up its characters.
     """
-    hits = sorted(
-        (end + 1 - length, kind)
-        for end, (length, kinds) in _automaton().iter(data.translate(_SHAPE).decode("latin-1"))
-        for kind in kinds
-    )
     done = dict.fromkeys(KINDS, 0)
     spans = []
-    for start, kind in hits:
+    for start, kind in _hits(data):
         if start >= done[kind]:
             done[kind], found = _matches(kind, data, start)
             spans += found

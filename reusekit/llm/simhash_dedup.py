@@ -236,9 +236,12 @@ def drop_near_duplicates(
     Ids may be null or repeated, so rows are told apart by a number of their own.
     """
     # Stored, as the numbers could differ if they were made again.
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("doc_id")
+    row = "row"
+    while row.lower() in map(str.lower, docs.columns):
+        row += "_"
+    rows = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row")).alias("doc_id")
     groups = near_duplicate_groups(rows.select(key, "text"), shingle_words, max_distance)
     # Stored first, so that Spark knows its size and need not shuffle the texts if it is small.
-    others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id._row")
-    return rows.join(materialize(others, "near-duplicates"), "_row", "left_anti").select(docs.columns)
+    others = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id.row").alias(row))
+    return rows.join(materialize(others, "near-duplicates"), row, "left_anti").select(docs.columns)

@@ -37,7 +37,6 @@ OPENINGS = (0, 6, 3)
 PER_CLASS = 1000
 # Training steps, of BATCH windows each; which windows teach is decided anew in each phase.
 PHASES, STEPS, RATE, BATCH = 10, 40, 0.02, 64
-VOCABULARY = 20_000
 THRESHOLD = 0.7
 
 _LETTER = np.full(256, 31, np.uint8)  # letters 0-25, digits 26, lead bytes 27, punctuation 31
@@ -238,7 +237,6 @@ def word_weights(block: Block, labels: np.ndarray) -> tuple[np.ndarray, np.ndarr
     share = np.clip((inside + outside) / (n0 + n1), 1e-9, 1 - 1e-9)
     errors = (inside / n1 - outside / n0) / np.sqrt(share * (1 - share) * (1 / n0 + 1 / n1))
     often = np.flatnonzero(inside + outside >= 3)
-    often = np.sort(often[np.argsort(-np.abs(errors[often]), kind="stable")[:VOCABULARY]])
     return words[often], np.clip(errors[often] / 5, -1, 3)
 
 

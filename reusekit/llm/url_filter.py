@@ -49,6 +49,9 @@ BLOCKED_PATTERNS = ("*casino**", "*-bets**", "*-pills**", "*-loans**")
 
 class WildcardAutomaton:
     def __init__(self, patterns: Sequence[str]):
+        # A letter outside ASCII is not told from others, so a pattern with one could fit too much.
+        if odd := [pattern for pattern in patterns if not pattern.isascii()]:
+            raise ValueError(f"patterns must be ASCII, with other letters percent-encoded: {odd}")
         tokens = [re.findall(r"\*+|[^*]", pattern) for pattern in patterns]
         size = sum(1 + sum(token[0] != "*" for token in pattern) for pattern in tokens)
         start, final = np.zeros(size, bool), []
@@ -62,7 +65,7 @@ class WildcardAutomaton:
                     stay[ord("/"), bit] &= len(token) > 1
                 else:
                     bit += 1
-                    step[_code(token), bit] = True
+                    step[token.encode("ascii")[0], bit] = True
             final.append(bit)
             bit += 1
         self.start, self.step, self.stay, self.final = _words(start), _words(step), _words(stay), final
@@ -87,10 +90,6 @@ class WildcardAutomaton:
         return found
 
 
-def _code(letter: str) -> int:
-    return letter.encode("ascii", "replace")[0]
-
-
 def _words(bits: np.ndarray) -> np.ndarray:
     """Booleans along the last axis, packed into 64-bit words, lowest bit first."""
     padding = [(0, 0)] * (bits.ndim - 1) + [(0, -bits.shape[-1] % 64)]

@@ -9,6 +9,9 @@ Pages with the same payload are stored once: the one with the largest id is the
 response, and the others are revisit records that name it. Short payloads are always
 stored. A null page counts as an empty payload.
 
+Ids may be null or repeat; each row still gives one record. A row without an id is always
+stored, and so is every row that has the largest id of its payload.
+
 Archives lie in a folder that all executors share. A task that runs again writes new
 files, and only files named in a stored list of finished ones are ever read.
 """
@@ -41,31 +44,43 @@ _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def _store(folder: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a folder named as Spark names it; the folder is made if it is missing."""
+    store, root = fs.FileSystem.from_uri(re.sub(r"^file:/(?!/)", "file:///", re.sub(r"^s3[an]:", "s3:", folder)))
+    store.create_dir(root, recursive=True)
+    return store, root
+
+
+def _name(page_id: int | None) -> str:
+    return f"<urn:page:{'' if page_id is None else page_id}>"
+
+
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record: an HTTP response, whose body is left out if it revisits another."""
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = head.encode() + (payload if refers_to is None else b"")
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": _name(page_id),
         "WARC-Date": date,
-        "WARC-Target-URI": re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or f"urn:page:{page_id}"),
+        "WARC-Target-URI": re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or _name(page_id)[1:-1]),
         "WARC-Payload-Digest": f"sha1:{digest}",
     }
     if refers_to is not None:
-        fields |= {"WARC-Refers-To": f"<urn:page:{refers_to}>", "WARC-Profile": _REVISIT}
+        fields |= {"WARC-Refers-To": _name(refers_to), "WARC-Profile": _REVISIT}
     fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": str(len(block))}
     lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items())
     return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def parse_record(data: bytes) -> tuple[int, int, str, str, int | None]:
+def parse_record(data: bytes) -> tuple[int | None, int, str, str, int | None]:
     """page_id, payload bytes, payload digest in hex, record type and the page it refers to."""
     head, _, block = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = block[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    page = int(fields["WARC-Record-ID"][10:-1])
+    name = fields["WARC-Record-ID"][10:-1]
+    page = int(name) if name else None
     if fields["WARC-Type"] == "response":
         return page, len(payload), hashlib.sha1(payload).hexdigest(), "response", None
     length = int(re.search(rb"Content-Length: (\d+)", http)[1])
@@ -110,24 +125,22 @@ def split_records(pieces: Iterator[bytes]) -> Iterator[bytes]:
 
 
 def revisits(pages: DataFrame, least: int = MIN_REVISIT_BYTES) -> DataFrame:
-    """page_id and refers_to of each page whose payload another page with a larger id has too."""
+    """page_id, digest and refers_to of each page whose payload another page with a larger id has too."""
     payloads = pages.where(F.octet_length("html") >= least).select("page_id", F.sha1("html").alias("digest"))
     shared = payloads.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("copies"))
     shared = shared.where(F.col("copies") > 1).select("digest", "refers_to")
-    return payloads.join(shared, "digest").where(F.col("page_id") < F.col("refers_to")).select("page_id", "refers_to")
+    return payloads.join(shared, "digest").where(F.col("page_id") < F.col("refers_to")).select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> DataFrame:
-    """Write a record for each row of `pages` (page_id, url, html); returns the `path` of each archive.
-
-    page_id must be unique and not null; other columns may be null.
-    """
+    """Write a record for each row of `pages` (page_id, url, html); returns the `path` of each archive."""
     date = date or dt.datetime.now(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     known = materialize(revisits(pages), "revisits")  # its size is then known, and a small one is not shuffled with
-    rows = pages.select("page_id", "url", "html").join(known, "page_id", "left")
+    own = pages.select("page_id", "url", "html", F.sha1("html").alias("digest"))
+    rows = own.join(known, ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _store(folder)
         out, path, size = None, "", 0
         for batch in batches:
             for page, url, html, refers_to in zip(*batch.columns, strict=True):
@@ -163,7 +176,7 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
     """
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _store(folder)
         for batch in batches:
             for source in batch.column(0).to_pylist():
                 path, at = f"{root}/{uuid.uuid4().hex}.records.warc.gz", 0
@@ -189,7 +202,7 @@ def read_records(archives: DataFrame, folder: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
         kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64())
-        store, _ = fs.FileSystem.from_uri(folder)
+        store, _ = _store(folder)
         for batch in batches:
             for path, index in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 with store.open_input_file(path) as data, store.open_input_stream(index, compression=None) as lines:
