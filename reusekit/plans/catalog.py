@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reusekit import params
 from reusekit.functions import text
-from reusekit.operators import dimensions, groups, items, moves, offers, quality, reports, review_model, shipments, shortages, stats, stock, toolpath
+from reusekit.operators import dimensions, groups, items, moves, offers, quality, reports, review_model, shipments, shortages, stats, stock, stock_history, structure, toolpath, usage
 from reusekit.operators import demand as demand_ops
 from reusekit.operators import similarity as sim
 from reusekit.plans import outbox, shipment_check
@@ -101,6 +101,21 @@ def surplus_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock.surplus_age(Tables(spark, tables_dir))
 
 
+def stock_age_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which receipt each issue was taken from, first in, first out, and how old the rest is."""
+    return stock_history.stock_age_layers(Tables(spark, tables_dir))
+
+
+def stock_at_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was in stock when each component was requested, and what the books showed then."""
+    return stock_history.stock_at_request(Tables(spark, tables_dir))
+
+
+def component_usage_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected monthly use of every part, to see which spare stock will be used up anyway."""
+    return usage.component_usage_forecast(Tables(spark, tables_dir))
+
+
 def stock_shortages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positions that run short, with the requests at risk and the item's spare stock."""
     a = _analysis(spark, tables_dir)
@@ -140,6 +155,14 @@ def customer_reconcile_summary(spark: SparkSession, tables_dir: str) -> DataFram
     return demand_ops.customer_reconcile_summary(Tables(spark, tables_dir))
 
 
+def multilevel_component_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everything each request needs, down all levels; structure lines on a cycle are stored apart."""
+    t = Tables(spark, tables_dir)
+    lines, cyclic = structure.split_structure(t.product_structure)
+    write_run(cyclic, results_dir(spark, "cyclic-structure"), run_id=DAY)
+    return structure.multilevel_demand(t, lines)
+
+
 # Measures, families and similarity
 
 

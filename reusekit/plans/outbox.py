@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reusekit.operators import reports, shipments
+from reusekit.operators import mails, reports, shipments
 from reusekit.operators.demand import reconcile_requirements
 from reusekit.plans.reuse import ReuseAnalysis
 from reusekit.session import checkpoint_root, materialize
@@ -44,6 +44,25 @@ def run_outbox(spark: SparkSession, a: ReuseAnalysis, path: str, run_id: str) ->
     return spark.read.parquet(partition).select(F.lit(run_id).alias("run_id"), *OUTBOX_COLUMNS[1:])
 
 
+def run_mails(
+    spark: SparkSession, a: ReuseAnalysis, contents: DataFrame, outbox_path: str, path: str, run_id: str
+) -> DataFrame:
+    """Store this run's reports and turn each into a mail with its drawings, in place of those of an earlier try.
+
+    `contents` holds the drawing files (path, content), such as `read_drawings` returns.
+    """
+    stored = materialize(run_outbox(spark, a, outbox_path, run_id), "reports")
+    missing_path = os.path.join(outbox_path + "_missing_drawings", f"run_id={run_id}")
+    nothing = spark.createDataFrame([], "request_id bigint, item_code bigint, role string, path string, found boolean")
+    missing = spark.read.schema(nothing.schema).parquet(missing_path) if path_exists(spark, missing_path) else nothing
+    wanted = stored.select(F.explode("attachments").alias("path")).distinct()
+    unread = wanted.join(contents.where(F.col("content").isNotNull()), "path", "left_anti")
+    for row in missing.select(F.col("item_code").cast("string").alias("drawing")).union(unread).distinct().toLocalIterator():
+        log.warning("run %s: no drawing to attach for %s", run_id, row.drawing)
+    messages = mails.report_mails(stored, missing, contents)
+    return spark.read.schema(messages.schema).parquet(write_run(messages, path, run_id))
+
+
 def run_shipment_outbox(
     spark: SparkSession, matches: DataFrame, drawings: DataFrame, path: str, run_id: str
 ) -> DataFrame:

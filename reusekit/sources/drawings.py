@@ -27,6 +27,12 @@ def list_drawing_folder(spark: SparkSession, folder: str, recursive: bool = True
     )
 
 
+def read_drawings(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
+    """The drawing files under `folder`: path, as `list_drawing_folder` gives it, and content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower()).load(folder)
+    return files.where(F.regexp_extract("path", r"([^/]*)\z", 1).rlike(DRAWING_NAME)).select("path", "content")
+
+
 def drawing_index(listing: DataFrame) -> DataFrame:
     """One row per item code with a drawing: the lexically smallest path and how many files qualify.
 

@@ -137,6 +137,13 @@ PROPOSAL_HISTORY = _struct(
     ("sub_net", QTY),
 )
 
+PRODUCT_STRUCTURE = _struct(
+    ("structure_id", ID),
+    ("parent_company_item_id", ID),
+    ("child_company_item_id", ID),
+    ("qty_per", QTY),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "item_master": ITEM_MASTER,
     "item_variants": ITEM_VARIANTS,
@@ -152,4 +159,5 @@ SCHEMAS: dict[str, T.StructType] = {
     "nc_programs": NC_PROGRAMS,
     "requests": REQUESTS,
     "proposal_history": PROPOSAL_HISTORY,
+    "product_structure": PRODUCT_STRUCTURE,
 }

@@ -159,3 +159,7 @@ class Tables:
     @property
     def proposal_history(self) -> DataFrame:
         return self.table("proposal_history")
+
+    @property
+    def product_structure(self) -> DataFrame:
+        return self.table("product_structure")
