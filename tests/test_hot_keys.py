@@ -108,9 +108,10 @@ def test_duplicate_rules_count_and_quarantine_copies_like_a_brute_force(spark):
 def test_quarantine_writes_each_offending_row_once_with_its_copies(spark, tmp_path):
     t0 = T("2025-01-01")
     t = tables(spark, processed_shipments=[(5, t0)] * 4 + [(6, None), (6, None), (7, t0)])
-    written = quality.quarantine(t, str(tmp_path / "q"))
-    back = spark.read.parquet(written[("processed_shipments", "repeated_number")])
-    assert rows_of(back.collect()) == rows_of([(5, t0, 3), (6, None, 1)])
+    stored = quality.quarantine(t, str(tmp_path / "q"))
+    expected = rows_of([(5, t0, 3), (6, None, 1)])
+    assert rows_of(stored["processed_shipments", "repeated_number"].collect()) == expected
+    assert rows_of(spark.read.parquet(str(tmp_path / "q/processed_shipments/repeated_number")).collect()) == expected
 
 
 def test_rank_within_groups_matches_a_python_sort_when_one_group_holds_most_rows(spark):
