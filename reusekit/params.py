@@ -20,6 +20,7 @@ K = 10
 WIDENING_RADII = (1, 21, 41, 61, 81, 101)
 # Planning entry types: customer and internal demand, and open work orders.
 DEMAND_TYPES = ("DC", "DD")
+CUSTOMER_DEMAND_TYPES = ("DC",)
 SUPPLY_TYPES = ("OFA", "OFM")
 # Attribute-name fragments that mark the three measures of a part.
 AXIS_PATTERNS = ("MEDIDA_X", "MEDIDA_Y", "MEDIDA_Z")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reusekit import params
 from reusekit.functions import text
-from reusekit.operators import dimensions, groups, items, moves, offers, quality, reports, review_model, shipments, shortages, stats, stock, stock_history, structure, toolpath, usage
+from reusekit.operators import dimensions, groups, items, moves, net_plan, offers, quality, reports, review_model, shapes, shipments, shortages, stats, stock, stock_history, structure, toolpath, usage
 from reusekit.operators import demand as demand_ops
 from reusekit.operators import similarity as sim
 from reusekit.plans import outbox, shipment_check
@@ -30,7 +30,7 @@ from reusekit.sources import drawings
 from reusekit.sources.ledger import path_exists
 from reusekit.sources.runs import write_run
 from reusekit.sources.tables import Tables
-from reusekit.streaming import balances, rechecks, releases
+from reusekit.streaming import alarms, balances, rechecks, releases
 
 
 DAY = params.AS_OF.date().isoformat()  # names the day's run in tables kept by run
@@ -163,6 +163,14 @@ def multilevel_component_demand(spark: SparkSession, tables_dir: str) -> DataFra
     return structure.multilevel_demand(t, lines)
 
 
+def net_manufacturing_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What must be made once stock and open orders are used; structure lines on a cycle are stored apart."""
+    t = Tables(spark, tables_dir)
+    lines, cyclic = structure.split_structure(net_plan.lines_between(t.product_structure, net_plan.company_items(t)))
+    write_run(cyclic, results_dir(spark, "cyclic-plan-structure"), run_id=DAY)
+    return net_plan.net_manufacturing_plan(t, lines)
+
+
 # Measures, families and similarity
 
 
@@ -473,6 +481,19 @@ def shipment_recheck_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rechecks.read_rechecked(spark, table)
 
 
+def stuck_shipment_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run links and work orders as two streams and read the shipments not released within a week."""
+    t = _tables(spark, tables_dir)
+    work = results_dir(spark, "alarm-stream")
+    table = os.path.join(work, "shipments")
+    q = alarms.start_alarm_stream(
+        spark, t.stream_path("shipment_orders"), t.stream_path("work_orders"), table_path=table,
+        checkpoint_path=os.path.join(work, "checkpoint"),
+    )
+    q.awaitTermination()
+    return alarms.read_alarms(spark, table)
+
+
 # Catalogue geometry, CNC programs and the review model
 
 
@@ -480,6 +501,11 @@ def toolpath_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toolpath.toolpath_points(_tables(spark, tables_dir).nc_programs)
 
 
+def same_shape_programs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of cutting programs whose parts can replace each other: the same shape at any place and angle."""
+    return shapes.same_shape_programs(_tables(spark, tables_dir).shape_programs)
+
+
 def similar_item_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return groups.similar_item_groups(sim.active_codes(t), dimensions.item_dimensions(t))

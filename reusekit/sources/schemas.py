@@ -144,6 +144,12 @@ PRODUCT_STRUCTURE = _struct(
     ("qty_per", QTY),
 )
 
+SHAPE_PROGRAMS = _struct(
+    ("program_id", ID),
+    ("item_code", ID),
+    ("program_text", TEXT),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "item_master": ITEM_MASTER,
     "item_variants": ITEM_VARIANTS,
@@ -160,4 +166,5 @@ SCHEMAS: dict[str, T.StructType] = {
     "requests": REQUESTS,
     "proposal_history": PROPOSAL_HISTORY,
     "product_structure": PRODUCT_STRUCTURE,
+    "shape_programs": SHAPE_PROGRAMS,
 }

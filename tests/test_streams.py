@@ -2,7 +2,7 @@
 
 from planner_rows import D, T, frame, rows_of
 
-from reusekit.streaming import balances, rechecks, releases
+from reusekit.streaming import alarms, balances, rechecks, releases
 
 
 def _order(order_id, created="2025-01-01"):
@@ -51,3 +51,25 @@ def test_links_that_wait_for_their_order_survive_a_restart(spark, tmp_path):
     assert run() == []
     _store(spark, "work_orders", [_order(1, "2025-06-09")], tmp_path / "orders")
     assert run() == [(436100, T("2025-06-09"))]
+
+
+def test_alarms_come_with_time_stay_after_a_late_release_and_go_when_proved_wrong(spark, tmp_path):
+    def run():
+        paths = [str(tmp_path / name) for name in ("links", "orders", "s", "state")]
+        alarms.start_alarm_stream(spark, *paths).awaitTermination()
+        return rows_of(alarms.read_alarms(spark, paths[2]).collect())
+
+    links, orders = tmp_path / "links", tmp_path / "orders"
+    _store(spark, "shipment_orders", [(1, 436100, 1, T("2025-06-02")), (1, 436100, 1, T("2025-06-01")), (2, 436200, 2, T("2025-06-03"))], links)
+    _store(spark, "work_orders", [], orders)
+    assert run() == []  # a week has not passed yet
+    # An old shipment moves the clock to the very end of the first one's week.
+    _store(spark, "shipment_orders", [(9, 400000, 9, T("2025-06-08"))], links)
+    first = (436100, T("2025-06-01"), T("2025-06-08"))
+    assert run() == [(*first, None)]
+    _store(spark, "work_orders", [_order(1, "2025-06-09"), _order(3, "2025-06-20")], orders)
+    second = (436200, T("2025-06-03"), T("2025-06-10"), None)
+    assert run() == [(*first, T("2025-06-09")), second]
+    _store(spark, "work_orders", [_order(2, "2025-06-10")], orders)  # released just in time
+    assert run() == [(*first, T("2025-06-09"))]
+    assert run() == [(*first, T("2025-06-09"))]
