@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reusekit import params
 from reusekit.functions import text
-from reusekit.operators import dimensions, groups, items, moves, net_plan, offers, quality, reports, review_model, shapes, shipments, shortages, stats, stock, stock_history, structure, toolpath, usage
+from reusekit.operators import assignment, dimensions, groups, items, moves, net_plan, offers, quality, reports, review_model, shapes, shipments, shortages, stats, stock, stock_history, structure, toolpath, usage
 from reusekit.operators import demand as demand_ops
 from reusekit.operators import similarity as sim
 from reusekit.plans import outbox, shipment_check
@@ -259,6 +259,12 @@ def over_offered_surplus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offers.over_offered_surplus(materialize(_allocated(_analysis(spark, tables_dir)), "allocated"))
 
 
+def best_surplus_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spare stock shared out over all requests so that as little as possible must be made."""
+    a = ReuseAnalysis(Tables(spark, tables_dir))
+    return assignment.best_surplus_assignment(a.demand, a.surplus, a.similar, a.decisions)
+
+
 def avoidable_manufacturing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much planned manufacturing spare stock can replace, with no stock promised twice."""
     a = _analysis(spark, tables_dir)

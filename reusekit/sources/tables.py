@@ -163,3 +163,7 @@ class Tables:
     @property
     def product_structure(self) -> DataFrame:
         return self.table("product_structure")
+
+    @property
+    def shape_programs(self) -> DataFrame:
+        return self.table("shape_programs")
