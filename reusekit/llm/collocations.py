@@ -116,7 +116,8 @@ def _pair_hash(first, last, shift):
 def _language_hashes(languages: pa.Array, known: dict[str, int]) -> np.ndarray:
     names = languages.cast(pa.string()).fill_null("und").to_pylist()
     for name in set(names) - known.keys():
-        known[name] = hash_bytes(name.encode())
+        # No word holds a tab, so the word `es` in language `de` differs from the word `de` in `es`.
+        known[name] = hash_bytes(b"\t" + name.encode())
     return np.array([known[name] for name in names], np.uint64)
 
 

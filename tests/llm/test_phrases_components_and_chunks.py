@@ -63,6 +63,15 @@ def test_phrases_equal_a_full_count(spark, monkeypatch, top, wave):
     assert got == plain_collocations(docs, top, 4) != set()
 
 
+def test_words_that_are_also_names_of_languages_stay_in_their_own(spark):
+    docs = [("de", "es ist gut, es ist so"), ("es", "de la casa de la playa"), ("de", "de es de"), ("es", "es de es"), ("en", "en en de")] * 5
+    df = spark.createDataFrame(docs, "lang string, text string")
+    got = [tuple(row) for row in collocations.collocations(df, least=4).collect()]
+    expected = plain_collocations(docs, 2000, 4)
+    assert set(got) == expected
+    assert len(got) == len(expected)
+
+
 def test_no_documents_have_no_phrases(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
 
