@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from planner_rows import D
 from reusekit.operators import similarity, substitutes
+from reusekit.session import materialize
 
 DIMS = "item_code bigint, x decimal(38,6), y decimal(38,6), z decimal(38,6)"
 
@@ -131,6 +132,24 @@ def test_substring_join_equals_brute_force(spark, fragments, descriptions):
     assert got == expected
 
 
+def _inner_joins(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line.strip(" :+-*(0123456789)").split()[0] for line in plan.splitlines() if "Join " in line and "Inner" in line]
+
+
+def test_small_files_do_not_make_spark_broadcast_what_grows_from_them(spark):
+    texts = materialize(spark.range(500).selectExpr("id AS item_code", "concat('SIDE PANEL ', id) AS description"))
+    found = similarity.contains_join(spark.createDataFrame([("SIDE PANEL",)], "family string"), texts, "family", "description", "item_code")
+    assert _inner_joins(found) == ["SortMergeJoin", "SortMergeJoin"]
+
+    size = "CAST(1 AS decimal(38,6))"
+    points = [
+        materialize(spark.range(50).selectExpr("id", "'SIDE PANEL' AS family", *[f"{size} AS {side}{axis}" for axis in "abc"]))
+        for side in "pc"
+    ]
+    assert _inner_joins(similarity._within(*points, 1)) == ["SortMergeJoin"]
+
+
 def test_family_match_is_literal_and_anywhere_in_the_text(spark):
     frags = spark.createDataFrame([("SIDE PANEL",), ("50%",), ("A_B",)], "family string")
     docs = spark.createDataFrame(
