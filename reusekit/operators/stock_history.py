@@ -1,7 +1,7 @@
 """Stock over time: what was there at each of many points in time, and how long it had lain.
 
 Both follow the moves of an item in order. A busy item can hold a large share of all moves,
-so running totals come from `rank_within_groups`, which spreads one item over many tasks.
+so running totals come from `running_totals`, which spreads one item over many tasks.
 """
 
 from __future__ import annotations
@@ -10,12 +10,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from reusekit import params
 from reusekit.functions.timeutil import ts_literal
 from reusekit.operators.demand import component_lines
-from reusekit.operators.ranking import rank_within_groups
+from reusekit.operators.ranking import MOST_ROWS, add_other_parts, cut_heavy_groups, rank_within_groups, running_totals
 from reusekit.operators.stock import SUM_TYPE, distinct_moves, zero
+from reusekit.session import materialize
 from reusekit.sources.tables import Tables
 
 
@@ -78,63 +80,75 @@ FROM l JOIN s USING (line_id)
 """
 
 
-def stock_age_layers(t: Tables, as_of: dt.datetime = params.AS_OF, company_id: int = params.COMPANY_ID) -> DataFrame:
+def stock_age_layers(
+    t: Tables, as_of: dt.datetime = params.AS_OF, company_id: int = params.COMPANY_ID, most: int = MOST_ROWS
+) -> DataFrame:
     """Which receipt each issue was taken from, first in, first out, per item and variant.
 
     One row for each receipt and issue that share a quantity. What is left of a receipt has
     no issue, what no receipt covers of an issue has no receipt. Columns: item_id,
     variant_id, receipt_id, issue_id, qty, received_at, issued_at, age_days (calendar days
-    until issued, or until `as_of` if still in stock).
+    until issued, or until `as_of` if still in stock). Items of more than `most` moves are cut.
 
     Laid end to end in order, receipts and issues each cut the quantity moved into
-    stretches. Two of them share a quantity where the later one begins inside the other, so
-    counting the beginnings so far names the partner, and no ranges need to be joined.
+    stretches. Two of them share a quantity where the later one begins inside the other. So
+    the partner is the last stretch of the other side that began before, and neither ranges
+    nor the stretches themselves need to be joined.
     """
     key = ["item_id", "variant_id"]
     past = t.stock_moves.where((F.col("company_id") == company_id) & (F.col("moved_at") <= ts_literal(as_of)))
-    moves = distinct_moves(past.select("move_id", *key, "moved_at", "qty")).where(F.col("qty") != 0).select(
+    moves = materialize(distinct_moves(past.select("move_id", *key, "moved_at", "qty")).where(F.col("qty") != 0).select(
         "move_id", *key, "moved_at", F.abs("qty").cast(SUM_TYPE).alias("amount"), (F.col("qty") < 0).alias("issue")
+    ), "moves")
+    begun = running_totals(moves, [*key, "issue"], ["moved_at", "move_id"], "amount", "begin", most)
+    stretches = materialize(
+        begun.select("move_id", *key, "moved_at", "issue", F.col("begin").cast(SUM_TYPE).alias("begin"), (F.col("begin") + F.col("amount")).cast(SUM_TYPE).alias("end")),
+        "stretches",
     )
-    stretches = rank_within_groups(
-        moves, [*key, "issue"], [F.col("moved_at"), F.col("move_id")], "nth", total_of="amount", before_col="begin"
-    ).withColumns({"begin": F.col("begin").cast(SUM_TYPE), "end": (F.col("begin") + F.col("amount")).cast(SUM_TYPE)})
+
+    def of_side(issue: bool, value):
+        return F.when(F.col("issue") == issue, value)
+
     # Of two that begin together the issue comes first, so only the receipt finds a partner there.
-    counted = rank_within_groups(
-        stretches.withColumn("one", F.col("issue").cast("long")), key, [F.col("begin"), F.col("issue").desc()],
-        "place", total_of="one", before_col="issues_before",
+    cut = cut_heavy_groups(stretches, key, "begin", most)
+    whole_part = Window.partitionBy(*key, "_part")
+    so_far = whole_part.orderBy(F.col("begin"), F.col("issue").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    latest = {issue: F.max(of_side(issue, F.struct("end", "move_id", "moved_at"))) for issue in (True, False)}
+    total = {issue: F.max(of_side(issue, F.col("end"))) for issue in (True, False)}
+    within = cut.select(
+        "*",
+        *[latest[issue].over(so_far).alias(f"_latest_{issue}") for issue in latest],
+        *[total[issue].over(whole_part).alias(f"_total_{issue}") for issue in total],
     )
-    partner_nth = F.when(F.col("issue"), F.col("place") - 1 - F.col("issues_before")).otherwise(F.col("issues_before"))
-    later = counted.withColumn("partner_nth", partner_nth.cast("int"))
-    partner = stretches.select(*[F.col(c).alias(f"_{c}") for c in (*key, "issue", "nth", "move_id", "moved_at", "end")])
-    met = later.join(
-        partner,
-        (later["item_id"] == partner["_item_id"]) & later["variant_id"].eqNullSafe(partner["_variant_id"])
-        & (later["issue"] != partner["_issue"]) & (later["partner_nth"] == partner["_nth"]) & (partner["_end"] > later["begin"]),
+    met = add_other_parts(
+        within, cut, key,
+        earlier={f"_earlier_{issue}": (latest[issue], F.max) for issue in latest},
+        every={f"_every_{issue}": (total[issue], F.max) for issue in total},
     )
 
-    def side(issue: bool, column: str):
-        return F.when(F.col("issue") == issue, F.col(column)).otherwise(F.col(f"_{column}"))
+    def other_side(of):
+        return F.when(F.col("issue"), of(False)).otherwise(of(True))
 
-    shared = met.select(
-        *key, side(False, "move_id").alias("receipt_id"), side(True, "move_id").alias("issue_id"),
-        (F.least("end", "_end") - F.col("begin")).cast(SUM_TYPE).alias("qty"),
-        side(False, "moved_at").alias("received_at"), side(True, "moved_at").alias("issued_at"),
-    )
-    totals = moves.groupBy(*[F.col(c).alias(f"_{c}") for c in key]).agg(
-        *[F.coalesce(F.sum(F.when(F.col("issue") == issue, F.col("amount"))), zero()).alias(f"_total_{name}")
-          for name, issue in (("issues", True), ("receipts", False))]
-    )
-    with_total = stretches.join(
-        totals, (stretches["item_id"] == totals["_item_id"]) & stretches["variant_id"].eqNullSafe(totals["_variant_id"])
-    ).withColumn("other", F.when(F.col("issue"), F.col("_total_receipts")).otherwise(F.col("_total_issues")))
-    alone = with_total.where(F.col("end") > F.col("other")).select(
-        *key,
-        F.when(~F.col("issue"), F.col("move_id")).alias("receipt_id"), F.when(F.col("issue"), F.col("move_id")).alias("issue_id"),
-        (F.col("end") - F.greatest("begin", "other")).cast(SUM_TYPE).alias("qty"),
-        F.when(~F.col("issue"), F.col("moved_at")).alias("received_at"), F.when(F.col("issue"), F.col("moved_at")).alias("issued_at"),
+    paired = met.select(
+        *key, "issue", "move_id", "moved_at", "begin", "end",
+        other_side(lambda issue: F.coalesce(f"_latest_{issue}", f"_earlier_{issue}")).alias("partner"),
+        other_side(lambda issue: F.coalesce(F.greatest(f"_total_{issue}", f"_every_{issue}"), zero())).alias("others"),
     )
+
+    def layer(qty, partner_id, partner_at):
+        own_id, own_at, issue = F.col("move_id"), F.col("moved_at"), F.col("issue")
+        return F.struct(
+            F.when(issue, partner_id).otherwise(own_id).alias("receipt_id"), F.when(issue, own_id).otherwise(partner_id).alias("issue_id"),
+            qty.cast(SUM_TYPE).alias("qty"),
+            F.when(issue, partner_at).otherwise(own_at).alias("received_at"), F.when(issue, own_at).otherwise(partner_at).alias("issued_at"),
+        )
+
+    shared = layer(F.least("end", "partner.end") - F.col("begin"), F.col("partner.move_id"), F.col("partner.moved_at"))
+    alone = layer(F.col("end") - F.greatest("begin", "others"), F.lit(None), F.lit(None))
+    both = F.array(F.when(F.col("partner").isNotNull(), shared), alone)
+    layers = paired.select(*key, F.inline(F.filter(both, lambda one: one["qty"] > 0)))
     until = F.coalesce(F.col("issued_at"), ts_literal(as_of))
-    return shared.unionByName(alone).withColumn("age_days", F.datediff(F.to_date(until), F.to_date("received_at")))
+    return layers.withColumn("age_days", F.datediff(F.to_date(until), F.to_date("received_at")))
 
 
 STOCK_AGE_LAYERS_SQL = """

@@ -5,9 +5,10 @@ the table, the shape that must not end up sorted whole in one task.
 """
 
 import collections
+import datetime as dt
 
 from planner_rows import D, T, frame, rows_of, tables
-from reusekit.operators import quality, stock, substitutes
+from reusekit.operators import quality, ranking, stock, stock_history, substitutes
 
 
 def _null_first(v):
@@ -184,3 +185,34 @@ def test_rank_within_groups_is_a_permutation_in_order_for_random_inputs(spark):
             assert scores == sorted(scores)
 
     check()
+
+
+def _busy_moves():
+    """Made-up moves: one item with many, some at the same time, and one with few; some are booked late."""
+    moves = []
+    for i in range(120):
+        at = T("2025-01-01") + dt.timedelta(hours=i // 2 * 7 % 400)
+        qty = D((i * 37) % 11 + 1) * (-1 if i % 3 == 1 else 1)
+        moves.append((i, 1, 1 if i % 12 else 2, None if i % 5 == 0 else 40, at, at + dt.timedelta(hours=i % 9 * 8), qty))
+    return moves
+
+
+def _exchanges(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_running_totals_are_the_same_when_heavy_groups_are_cut(spark):
+    rows = [(None if i % 7 == 0 else i % 2, i * 31 % 20, i, i % 5 + 1) for i in range(200)]
+    df = spark.createDataFrame(rows, "grp int, place int, id int, amount int")
+    assert ranking.cut_heavy_groups(df, ["grp"], "place", 10).select("grp", "_part").distinct().count() > 15
+    got = ranking.running_totals(df, ["grp"], ["place", "id"], "amount", "before", most=10).collect()
+    expected = [(*r, sum(o[3] for o in rows if o[0] == r[0] and o[1:3] < r[1:3])) for r in rows]
+    assert rows_of(got) == rows_of(expected)
+
+
+def test_age_layers_of_a_busy_item_do_not_depend_on_where_it_is_cut(spark):
+    t = tables(spark, stock_moves=_busy_moves())
+    whole, cut = stock_history.stock_age_layers(t), stock_history.stock_age_layers(t, most=7)
+    assert rows_of(whole.collect()) == rows_of(cut.collect())
+    # The stretches are shuffled once, the other exchanges sum up the parts of busy items.
+    assert _exchanges(whole) <= 4
