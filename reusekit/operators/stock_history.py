@@ -15,51 +15,48 @@ from pyspark.sql.window import Window
 from reusekit import params
 from reusekit.functions.timeutil import ts_literal
 from reusekit.operators.demand import component_lines
-from reusekit.operators.ranking import MOST_ROWS, add_other_parts, cut_heavy_groups, rank_within_groups, running_totals
+from reusekit.operators.ranking import MOST_ROWS, add_other_parts, cut_heavy_groups, running_totals
 from reusekit.operators.stock import SUM_TYPE, distinct_moves, zero
 from reusekit.session import materialize
 from reusekit.sources.tables import Tables
 
 
-def stock_at_request(t: Tables, company_id: int = params.COMPANY_ID) -> DataFrame:
+def stock_at_request(t: Tables, company_id: int = params.COMPANY_ID, most: int = MOST_ROWS) -> DataFrame:
     """What was in stock when each component was requested, and what the books showed then.
 
     `on_hand` sums the moves up to that time, `booked` only those also recorded by then.
     A line without a variant counts all variants. `hidden` lines were covered by stock
     that the books did not show yet. Columns: line_id, request_id, requested_at, qty,
-    on_hand, booked, hidden.
+    on_hand, booked, hidden. The moves of an item are cut where there are more than `most`.
     """
     items = t.item_master.select(F.col("company_item_id").alias("child_company_item_id"), "item_id")
     times = t.requests.select("request_id", "requested_at")
-    lines = component_lines(t).join(items, "child_company_item_id").join(times, "request_id").select(
+    lines = materialize(component_lines(t).join(items, "child_company_item_id").join(times, "request_id").select(
         "line_id", "request_id", "requested_at", "qty", "item_id", F.col("child_variant_id").alias("variant_id")
-    )
+    ), "lines")
     # A move counts for its own variant and for its item as a whole, each from when it moved and from when it was booked.
     views = F.explode(F.array(F.lit("on_hand"), F.lit("booked"))).alias("view")
     asked = lines.select("line_id", "item_id", "variant_id", F.col("variant_id").isNull().alias("whole"), F.col("requested_at").alias("at"), views)
-    moves = distinct_moves(
+    moves = materialize(distinct_moves(
         t.stock_moves.where(F.col("company_id") == company_id).select("move_id", "item_id", "variant_id", "moved_at", "recorded_at", "qty")
-    ).join(lines.select("item_id").distinct(), "item_id", "left_semi")
+    ).join(lines.select("item_id").distinct(), "item_id", "left_semi").drop("move_id"), "moves")
     levels = F.explode(F.when(F.col("variant_id").isNull(), F.array(F.lit(True))).otherwise(F.array(F.lit(True), F.lit(False)))).alias("whole")
     counted = moves.select("*", levels).select("*", views)
     known_at = F.when(F.col("view") == "booked", F.greatest("moved_at", "recorded_at")).otherwise(F.col("moved_at"))
-    key = ["item_id", "variant_id", "whole", "view"]
-    events = (
-        counted.withColumn("at", known_at)
-        .withColumn("variant_id", F.when(~F.col("whole"), F.col("variant_id")))
-        .groupBy(*key, "at")
-        .agg(F.sum("qty").cast(SUM_TYPE).alias("qty"))
-        .withColumn("line_id", F.lit(None).cast("long"))
+    events = counted.select(
+        "item_id", F.when(~F.col("whole"), F.col("variant_id")).alias("variant_id"), "whole", "view",
+        known_at.alias("at"), "qty", F.lit(None).cast("long").alias("line_id"),
     )
-    together = events.unionByName(asked.withColumn("qty", zero()))
+    together = events.unionByName(asked.withColumn("qty", F.lit(0)))
     # A move at the very time of the request comes before it.
-    order = [F.col("at").asc(), F.col("line_id").isNotNull().asc()]
-    totals = rank_within_groups(together, key, order, total_of="qty", before_col="total").where(F.col("line_id").isNotNull())
+    order = ["at", F.col("line_id").isNotNull().asc()]
+    totals = running_totals(together, ["item_id", "variant_id", "whole", "view"], order, "qty", "total", most).where(F.col("line_id").isNotNull())
     sums = totals.groupBy("line_id").agg(
         *[F.max(F.when(F.col("view") == view, F.col("total"))).cast(SUM_TYPE).alias(view) for view in ("on_hand", "booked")]
     )
     covered = (F.col("on_hand") >= F.col("qty")) & (F.col("booked") < F.col("qty"))
-    return lines.join(sums, "line_id").select(
+    # Merged, as Spark takes the stored lines for fewer than they are and would broadcast them.
+    return lines.join(sums.hint("merge"), "line_id").select(
         "line_id", "request_id", "requested_at", "qty", "on_hand", "booked", covered.alias("hidden")
     )
 

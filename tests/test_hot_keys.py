@@ -216,3 +216,18 @@ def test_age_layers_of_a_busy_item_do_not_depend_on_where_it_is_cut(spark):
     assert rows_of(whole.collect()) == rows_of(cut.collect())
     # The stretches are shuffled once, the other exchanges sum up the parts of busy items.
     assert _exchanges(whole) <= 4
+
+
+def test_stock_at_request_of_a_busy_item_is_the_sum_of_its_moves_up_to_then(spark):
+    moves = _busy_moves()
+    requests = [(i, 500, T("2025-01-01") + dt.timedelta(hours=i * 35)) for i in range(12)]
+    lines = [(i, i, 500, 70, 71, None if i % 2 else 40, D(3)) for i in range(12)]
+    item = lambda n, company_item: (company_item, n, n, 1, "SIDE PANEL", 1, n, 0, "F", None, T("2025-01-01"))
+    t = tables(spark, stock_moves=moves, requests=requests, bom_lines=lines, item_master=[item(1, 71), item(2, 70)])
+    got = stock_history.stock_at_request(t, most=7).select("line_id", "on_hand", "booked").collect()
+    expected = []
+    for line, _, _, _, _, variant, _ in lines:
+        then = requests[line][2]
+        seen = [m for m in moves if m[2] == 1 and m[4] <= then and variant in (None, m[3])]
+        expected.append((line, sum((m[6] for m in seen), D(0)), sum((m[6] for m in seen if m[5] <= then), D(0))))
+    assert rows_of(got) == rows_of(expected)
