@@ -6,9 +6,10 @@ import math
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from planner_rows import D
-from reusekit.operators import similarity, substitutes
+from planner_rows import D, frame
+from reusekit.operators import items, similarity, substitutes
 from reusekit.session import materialize
+from reusekit.sources.tables import Tables
 
 DIMS = "item_code bigint, x decimal(38,6), y decimal(38,6), z decimal(38,6)"
 
@@ -150,6 +151,12 @@ def test_small_files_do_not_make_spark_broadcast_what_grows_from_them(spark):
     assert _inner_joins(similarity._within(*points, 1)) == ["SortMergeJoin"]
 
 
+def test_item_variants_are_not_gathered_on_the_driver(spark):
+    stored = {name: materialize(frame(spark, name, [])) for name in ("item_master", "item_variants")}
+    plan = items.item_variant_rows(Tables(spark, "/nonexistent-table-folder", stored))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_family_match_is_literal_and_anywhere_in_the_text(spark):
     frags = spark.createDataFrame([("SIDE PANEL",), ("50%",), ("A_B",)], "family string")
     docs = spark.createDataFrame(
