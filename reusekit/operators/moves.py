@@ -51,9 +51,12 @@ def daily_stock_balance(moves: DataFrame, company_id: int = params.COMPANY_ID) -
     next day with moves; those rows are generated in place, with no join and no
     shuffle of the (much larger) day-by-day output.
     """
+    # The time of day is cut off first: only the date goes through the shuffle that drops re-sent copies.
+    dated = moves.where(F.col("company_id") == company_id).select(
+        "move_id", "item_id", "variant_id", F.to_date("moved_at").alias("day"), "qty"
+    )
     daily = (
-        distinct_moves(moves.where(F.col("company_id") == company_id).select("move_id", "item_id", "variant_id", "moved_at", "qty"))
-        .withColumn("day", F.to_date("moved_at"))
+        distinct_moves(dated)
         .groupBy("item_id", "variant_id", "day")
         .agg(F.count(F.lit(1)).alias("moves_that_day"), F.sum("qty").alias("day_qty"))
     )

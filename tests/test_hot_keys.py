@@ -8,7 +8,7 @@ import collections
 import datetime as dt
 
 from planner_rows import D, T, frame, rows_of, tables
-from reusekit.operators import quality, ranking, stock, stock_history, substitutes
+from reusekit.operators import moves, quality, ranking, stock, stock_history, substitutes
 
 
 def _null_first(v):
@@ -201,6 +201,27 @@ def _exchanges(df):
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
+def test_daily_balance_of_a_busy_item_counts_copies_once_and_shuffles_dates(spark):
+    rows = _busy_moves()
+    rows += [rows[5]] * 40 + [rows[0], (None, 1, 3, None, T("2025-01-01"), None, D(2)), (None, 1, 3, None, T("2025-01-01"), None, D(2))]
+    rows += [(900, 1, None, 40, T("2025-01-01"), None, D(2)), (901, 1, None, 40, T("2025-01-04"), None, None), (902, 1, 4, 1, None, None, D(1)), (903, 2, 1, 40, T("2025-01-01"), None, D(7))]
+    daily = moves.daily_stock_balance(frame(spark, "stock_moves", rows))
+    # Of a move's time only the date is kept when copies are dropped, so no more is shuffled.
+    plan = daily._jdf.queryExecution().executedPlan().toString()
+    assert "first(day" in plan and "first(moved_at" not in plan
+    once = {row[0]: (row[2], row[3], row[4].date(), row[6] or 0) for row in rows if row[1] == 1 and row[4]}
+    expected = []
+    for item, variant in {row[:2] for row in once.values()}:
+        own = [row for row in once.values() if row[:2] == (item, variant)]
+        day = min(row[2] for row in own)
+        while day <= max(row[2] for row in own):
+            balance = sum((row[3] for row in own if row[2] <= day), D(0))
+            expected.append((item, variant, day, sum(row[2] == day for row in own), balance))
+            day += dt.timedelta(days=1)
+    assert rows_of(daily.collect()) == rows_of(expected)
+    assert moves.daily_stock_balance(frame(spark, "stock_moves", [])).collect() == []
+
+
 def test_running_totals_are_the_same_when_heavy_groups_are_cut(spark):
     rows = [(None if i % 7 == 0 else i % 2, i * 31 % 20, i, i % 5 + 1) for i in range(200)]
     df = spark.createDataFrame(rows, "grp int, place int, id int, amount int")
