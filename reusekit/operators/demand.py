customer_reconcile_summary: join requirements and work orders where they lie

Symptom: customer_reconcile_summary shuffles 56 MB to read 0.02 GB of tables.
Evidence: Both sides are summed per request, item and variant, then shuffled again (12 MB) because a null-safe comparison of variants uses other keys than the sums. All columns of a gap go on to the join with customers (10 MB).
Fix: Sum and join by the same two columns for the variant, which are never NULL. Take the size of a gap before customers are joined, and find a request's customer in one sum instead of two.
Effect: at 1 GB of input CPU 465 -> 325 s, shuffle 0.52 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 257 -> 176 MB; at 6 GB of input CPU 1120 -> 851 s, shuffle 4.08 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 596 -> 772 MB; with hot keys, at 1 GB of input CPU 422 -> 338 s, shuffle 0.51 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 256 -> 176 MB.

@@ -51,16 +51,29 @@ component_demand AS (
 COMPONENT_DEMAND_SQL = "WITH " + COMPONENT_DEMAND_CTE + "SELECT * FROM component_demand"
 
 
+def variant_key() -> list[F.Column]:
+    """`variant` and `no_variant`, which are never NULL and together tell the values of variant_id apart.
+
+    Sums grouped by them can be joined where they lie, NULL variants included. A null-safe
+    comparison of variant_id would shuffle both sides again.
+    """
+    return [F.coalesce("variant_id", F.lit(0)).alias("variant"), F.col("variant_id").isNull().alias("no_variant")]
+
+
 def planned_quantities(t: Tables) -> DataFrame:
-    """Quantity that sold work orders will make, per request, manufactured item and variant."""
+    """Quantity that sold work orders will make, per request, manufactured item and variant.
+
+    The columns of `variant_key` come with it.
+    """
     made = t.item_master.where((F.col("phantom") == 0) & (F.col("item_type") == "F")).select(
         "planning_id", "item_code"
     )
     return (
         t.work_orders.where(F.col("sales_order_id").isNotNull())
         .join(made, "planning_id", "inner")
-        .groupBy(F.col("sales_order_id").alias("request_id"), "item_code", "variant_id")
+        .groupBy(F.col("sales_order_id").alias("request_id"), "item_code", *variant_key())
         .agg(F.sum("qty").alias("planned"))
+        .withColumn("variant_id", F.when(~F.col("no_variant"), F.col("variant")))
     )
 
 
@@ -73,18 +86,14 @@ def reconcile_requirements(t: Tables) -> DataFrame:
     """
     required = (
         component_demand(t)
-        .groupBy("request_id", "item_code", "variant_id")
+        .groupBy("request_id", "item_code", *variant_key())
         .agg(F.sum("qty").alias("required"))
     )
     planned = planned_quantities(t)
     r, p = required.alias("r"), planned.alias("p")
-    joined = r.join(
-        p,
-        (F.col("r.request_id") == F.col("p.request_id"))
-        & (F.col("r.item_code") == F.col("p.item_code"))
-        & F.col("r.variant_id").eqNullSafe(F.col("p.variant_id")),
-        "full_outer",
-    )
+    same = [F.col(f"r.{c}") == F.col(f"p.{c}") for c in ("request_id", "item_code", "variant", "no_variant")]
+    joined = r.join(p, same, "full_outer")
+    required_variant = F.when(~F.col("r.no_variant"), F.col("r.variant"))
     req = F.coalesce(F.col("r.required"), zero()).cast(SUM_TYPE)
     pla = F.coalesce(F.col("p.planned"), zero()).cast(SUM_TYPE)
     status = (
@@ -96,7 +105,7 @@ def reconcile_requirements(t: Tables) -> DataFrame:
     return joined.select(
         F.coalesce(F.col("r.request_id"), F.col("p.request_id")).alias("request_id"),
         F.coalesce(F.col("r.item_code"), F.col("p.item_code")).alias("item_code"),
-        F.when(F.col("r.request_id").isNotNull(), F.col("r.variant_id")).otherwise(F.col("p.variant_id")).alias(
+        F.when(F.col("r.request_id").isNotNull(), required_variant).otherwise(F.col("p.variant_id")).alias(
             "variant_id"
         ),
         req.alias("required"),
@@ -136,20 +145,19 @@ def customer_reconcile_summary(t: Tables, gaps: DataFrame | None = None) -> Data
     orders takes the lowest customer of those orders.
     """
     gaps = gaps if gaps is not None else reconcile_requirements(t)
-    bom_customer = t.bom_lines.groupBy("request_id").agg(F.min("customer_id").alias("bom_customer"))
-    order_customer = (
-        t.work_orders.where(F.col("sales_order_id").isNotNull())
-        .groupBy(F.col("sales_order_id").alias("request_id"))
-        .agg(F.min("customer_id").alias("order_customer"))
-    )
-    with_customer = gaps.join(bom_customer, "request_id", "left").join(order_customer, "request_id", "left")
-    return (
-        with_customer.withColumn("customer_id", F.coalesce("bom_customer", "order_customer"))
-        .groupBy("customer_id", "status")
-        .agg(
-            F.count(F.lit(1)).alias("pairs"),
-            F.sum(F.abs(F.col("required") - F.col("planned"))).cast(SUM_TYPE).alias("gap"),
+    sizes = gaps.select("request_id", "status", F.abs(F.col("required") - F.col("planned")).alias("gap"))
+    orders = t.work_orders.where(F.col("sales_order_id").isNotNull())
+    customers = (
+        t.bom_lines.select("request_id", F.col("customer_id").alias("of_lines"))
+        .unionByName(
+            orders.select(F.col("sales_order_id").alias("request_id"), F.col("customer_id").alias("of_orders")),
+            allowMissingColumns=True,
         )
+        .groupBy("request_id")
+        .agg(F.coalesce(F.min("of_lines"), F.min("of_orders")).alias("customer_id"))
+    )
+    return sizes.join(customers, "request_id", "left").groupBy("customer_id", "status").agg(
+        F.count(F.lit(1)).alias("pairs"), F.sum("gap").cast(SUM_TYPE).alias("gap")
     )
 
 

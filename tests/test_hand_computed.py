@@ -102,6 +102,28 @@ def test_requirements_are_held_against_work_orders(spark):
     ], key=repr)
 
 
+def test_rows_without_a_request_or_an_item_code_match_nothing(spark):
+    unnamed = (3, 13, None, *item(3)[3:])
+    t = tables(
+        spark, item_master=[item(1), item(2), unnamed],
+        bom_lines=[line(1, 70, 1, 3, 5), line(2, None, 1, 2, 4, 7), line(3, None, 1, 2, 1, 8), (4, 71, 5, 1, 2, None, None)],
+        work_orders=[order(1, 1003, 5), order(2, 1002, 3, request=71), order(3, 1002, 0, request=72)],
+    )
+    assert rows_of(demand.reconcile_requirements(t).collect()) == sorted([
+        (70, None, None, 5.0, 0.0, "missing"), (70, None, None, 0.0, 5.0, "unrequested"), (None, 102, None, 4.0, 0.0, "missing"),
+        (None, 102, None, 1.0, 0.0, "missing"), (71, 102, None, 0.0, 3.0, "excess"), (72, 102, None, 0.0, 0.0, "unrequested"),
+    ], key=repr)
+
+
+def test_requirements_and_work_orders_meet_without_another_shuffle(spark):
+    def shuffles(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    t = tables(spark)
+    # Only the sum over an item's descriptions is dealt out anew.
+    assert shuffles(demand.reconcile_requirements(t)) == shuffles(demand.component_demand(t)) + shuffles(demand.planned_quantities(t)) + 1
+
+
 def test_measures_of_candidates_come_from_their_first_attribute(spark):
     t = tables(
         spark, item_master=[item(1, base=1), item(2, base=1), item(3), item(4, base=1, status=0), item(5, base=99)],
