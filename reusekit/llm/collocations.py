@@ -12,7 +12,8 @@ once its last reported score exceeds the bound of each word still waiting; the o
 into the next wave. Nothing is left out: what is not counted cannot reach the report.
 
 Within a wave, pairs are counted first, and longer phrases only where all their pairs are
-frequent. The waves read stored runs of frequent words, a small part of the texts. Tasks
+frequent. Most pairs are rare, so they are counted by a short hash before the likely ones
+are counted by their words. The waves read stored runs of frequent words, a small part of the texts. Tasks
 learn which words and pairs are frequent from bitmaps of fixed size. A bit shared by
 chance costs a little counting and changes no result. Tasks add up their counts before
 anything is shuffled, so a phrase in every text is one row per task.
@@ -193,25 +194,57 @@ def _frequent_runs(docs: DataFrame, frequent: _Bitmap) -> DataFrame:
     return docs.mapInArrow(run, "words array<bigint>, text string")
 
 
-def _grow(runs: DataFrame, wave: _Bitmap, earlier: _Bitmap | None, pairs: _Bitmap | None) -> DataFrame:
+def _joined(hashes: np.ndarray) -> np.ndarray:
+    """One hash for each word but the last: of it and the next."""
+    return _pair_hash(hashes[:-1], hashes[1:], lambda h: h >> np.uint64(20))
+
+
+def _likely_pairs(runs: DataFrame, wave: _Bitmap, earlier: _Bitmap | None, least: int) -> _Bitmap:
+    """Which pairs that this wave adds may occur `least` times.
+
+    All pairs are counted here, but only by 32 bits of their hash. Pairs that share them by
+    chance are told apart when `_grow` counts the likely ones by their words.
+    """
+    shared = runs.sparkSession.sparkContext.broadcast((wave, earlier))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wave, earlier = shared.value
+        tally = _Tally()
+        for batch in batches:
+            hashes = batch.column(0).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+            fresh = wave.holds(hashes)
+            new = (hashes[1:] != 0) & (hashes[:-1] != 0) & (fresh[1:] | fresh[:-1])
+            if earlier:
+                old = earlier.holds(hashes)
+                new &= ~(old[1:] | old[:-1])
+            tally.add(_joined(hashes)[new].astype(np.uint32)[:, None])
+        rows, counts = tally.total()
+        for start in range(0, len(counts), 1 << 16):
+            part = slice(start, start + (1 << 16))
+            short = pa.array(rows[part, 0].astype(np.uint32).view(np.int32))
+            yield pa.RecordBatch.from_arrays([short, pa.array(counts[part])], ["hash", "count"])
+
+    counted = runs.select("words").mapInArrow(run, "hash int, count bigint")
+    return _bitmap(counted.groupBy("hash").agg(F.sum("count").alias("f")).where(F.col("f") >= least))
+
+
+def _grow(runs: DataFrame, wave: _Bitmap, earlier: _Bitmap | None, pairs: _Bitmap, longer: bool) -> DataFrame:
     """`words` and `count` of the phrases that this wave adds, added up within each task.
 
-    Without `pairs` these are phrases of two words, else the longer ones.
+    These are phrases of two words, or the `longer` ones, all of whose pairs are in `pairs`.
     """
     shared = runs.sparkSession.sparkContext.broadcast((wave, earlier, pairs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wave, earlier, pairs = shared.value
-        tallies = {width: _Tally() for width in (range(2, 3) if pairs is None else range(3, LONGEST + 1))}
+        tallies = {width: _Tally() for width in (range(3, LONGEST + 1) if longer else range(2, 3))}
         for batch in batches:
             hashes = batch.column(0).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
             fresh = wave.holds(hashes)
             old = earlier.holds(hashes) if earlier else np.zeros(len(hashes), bool)
             good = (hashes[1:] != 0) & (hashes[:-1] != 0)  # per word but the last: it and the next
-            if pairs is not None:
-                counted = fresh | old
-                joined = _pair_hash(hashes[:-1], hashes[1:], lambda h: h >> np.uint64(20))
-                good &= pairs.holds(joined) | ~(counted[1:] | counted[:-1])
+            counted = fresh | old
+            good &= pairs.holds(_joined(hashes)) | ~(counted[1:] | counted[:-1])
             at, width = np.flatnonzero(good), 2
             while len(at):
                 if width in tallies:
@@ -317,11 +350,12 @@ def collocations(docs: DataFrame, top: int = TOP, least: int = LEAST) -> DataFra
         reached = F.col("f") <= limit
         expanded = waiting.where(reached)
         wave = _bitmap(expanded.select(F.col("word").alias("hash")))
-        pairs.append(materialize(_total(_grow(runs, wave, earlier, None), least), "pairs"))
+        likely = _likely_pairs(runs, wave, earlier, least)
+        pairs.append(materialize(_total(_grow(runs, wave, earlier, likely, longer=False), least), "pairs"))
         all_pairs = reduce(DataFrame.unionByName, pairs)
         ends = (F.element_at("words", 1), F.element_at("words", 2))
         known_pairs = _bitmap(all_pairs.select(_pair_hash(*ends, lambda h: F.shiftrightunsigned(h, 20)).alias("hash")))
-        longer.append(materialize(_total(_grow(runs, wave, earlier, known_pairs), least), "phrases"))
+        longer.append(materialize(_total(_grow(runs, wave, earlier, known_pairs, longer=True), least), "phrases"))
 
         phrases = reduce(DataFrame.unionByName, [singles, all_pairs, *longer])
         ranked = (

@@ -63,6 +63,16 @@ def test_phrases_equal_a_full_count(spark, monkeypatch, top, wave):
     assert got == plain_collocations(docs, top, 4) != set()
 
 
+def test_rare_pairs_of_frequent_words_are_not_counted_by_their_words(spark, monkeypatch):
+    counted, grow = [], collocations._grow
+    monkeypatch.setattr(collocations, "_grow", lambda *given, **named: counted.append(grow(*given, **named)) or counted[-1])
+    # Each of the 40 words occurs often, but only one pair does.
+    docs = [("en", f"w{i} w{(i + k) % 40}") for i in range(40) for k in range(1, 8)] + [("en", "salt lake")] * 9
+    found = collocations.collocations(spark.createDataFrame(docs, "lang string, text string"), least=5).collect()
+    assert [row.phrase for row in found] == ["salt lake"]
+    assert counted[0].select("words").distinct().count() == 1
+
+
 def test_words_that_are_also_names_of_languages_stay_in_their_own(spark):
     docs = [("de", "es ist gut, es ist so"), ("es", "de la casa de la playa"), ("de", "de es de"), ("es", "es de es"), ("en", "en en de")] * 5
     df = spark.createDataFrame(docs, "lang string, text string")
